@@ -279,3 +279,26 @@ def user_geo_grid(spark: SparkSession, folder: str) -> DataFrame:
     return p.groupBy(
         F.floor("latitude").cast("int").alias("lat_cell"), F.floor("longitude").cast("int").alias("lng_cell")
     ).agg(F.count(F.lit(1)).alias("users"))
+
+
+def identity_links(rows: DataFrame) -> DataFrame:
+    """Link values of user occurrences: normalised email and phone digits.
+
+    Emails are trimmed and lower-cased; phones keep only their digits.
+    NULL, empty and digit-less values link nothing.
+    """
+    email = F.lower(F.trim(F.col("email")))
+    phone = F.regexp_replace(F.col("phone"), r"[^0-9]", "")
+    values = F.array(
+        F.when(email != "", F.concat(F.lit("e:"), email)),
+        F.when(phone != "", F.concat(F.lit("p:"), phone)),
+    )
+    return rows.select("id", F.explode(values).alias("value")).where(F.col("value").isNotNull())
+
+
+def user_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Group user ids sharing an email or phone, directly or by a chain."""
+    from ..operators.components import connected_components
+
+    rows = valid_rows(landed.user_documents(spark, folder)).where(F.col("id").isNotNull())
+    return connected_components(rows.select("id"), identity_links(rows))
