@@ -12,7 +12,10 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 # Shared views, in dependency order.
-SHARED = ["sales_converted", "good_sales"]
+SHARED = [
+    "sales_converted", "good_sales", "cart_checks", "valid_carts", "valid_cart_lines",
+    "user_checks", "valid_users", "latest_users",
+]
 
 
 def names() -> list[str]:
