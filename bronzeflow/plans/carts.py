@@ -65,16 +65,20 @@ def problem_report(checked: DataFrame) -> DataFrame:
 
 
 def require_valid(checked: DataFrame) -> DataFrame:
-    """Keep the rows, failing the job if any row has a problem.
+    """The used rows, failing the job on the first used row with a problem.
 
-    Written as a filter so that the check runs under every action, including
-    the writes, and cannot be pruned away with an unused column.
+    The check is folded into the parsed document that the cart rows are
+    exploded from, so it runs under every action that produces rows, cannot
+    be pruned as an unused column, and cannot be moved by the optimizer to
+    rows that are not used (a filter naming the join-derived ``used`` flag
+    could be rewritten onto the raw responses through the join equality).
     """
     message = F.concat(
         F.lit("invalid cart response "), F.col("response_id").cast("string"), F.lit(": "),
         F.to_json(F.col("problems")),
     )
-    return checked.where(F.assert_true(F.size("problems") == 0, message).isNull())
+    checked_doc = F.when(F.size("problems") == 0, F.col("doc")).otherwise(F.raise_error(message))
+    return checked.where("used").withColumn("doc", checked_doc)
 
 
 def cart_rows(valid: DataFrame) -> DataFrame:
@@ -108,13 +112,14 @@ def load_carts(spark: SparkSession, responses: DataFrame, root: str, strict: boo
     invalid used responses go, with their problems, to ``cart_quarantine``,
     published in the same batch.  Returns the batch id and row counts.
     """
-    checked = check_responses(responses).where("used")
+    checked = check_responses(responses)
     if strict:
         valid = require_valid(checked)
         quarantine = None
     else:
-        valid = checked.where(F.size("problems") == 0)
-        quarantine = checked.where(F.size("problems") > 0).select("response_id", "url", "body", "problems")
+        used = checked.where("used")
+        valid = used.where(F.size("problems") == 0)
+        quarantine = used.where(F.size("problems") > 0).select("response_id", "url", "body", "problems")
     rows = cart_rows(valid).persist(StorageLevel.MEMORY_AND_DISK)
     tables = {
         "carts": (carts_of(rows), schemas.CARTS),

@@ -82,10 +82,11 @@ def problem_report(checked: DataFrame) -> DataFrame:
 
 def require_valid(checked: DataFrame) -> DataFrame:
     """Keep the files, failing the job if any file has a problem."""
-    message = F.concat(
-        F.lit("invalid user file "), F.col("path"), F.lit(": "), F.to_json(F.col("problems"))
+    message = F.concat_ws(
+        "", F.lit("invalid user file "), F.col("path"), F.lit(": "), F.to_json(F.col("problems"))
     )
-    return checked.where(F.assert_true(F.size("problems") == 0, message).isNull())
+    checked_doc = F.when(F.size("problems") == 0, F.col("doc")).otherwise(F.raise_error(message))
+    return checked.withColumn("doc", checked_doc)
 
 
 def user_rows(valid: DataFrame) -> DataFrame:
