@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions import jsonspec as J
 from ..operators.latest import mark_latest
+from ..operators.nested import explode_rows
 from ..session import scratch_dir
 from ..sinks import store
 from ..sources import landed
@@ -53,15 +54,15 @@ def check_responses(responses: DataFrame) -> DataFrame:
         F.col("status_code") != 200,
         F.array(F.struct(F.lit("status").alias("problem"), F.lit(None).cast("string").alias("field"))),
     ).otherwise(J.document_problems(F.col("doc"), CART_PAGE_SPEC))
-    checked = responses.withColumn("doc", doc).withColumn("problems", problems.cast(schemas.PROBLEMS))
+    checked = landed.spread(responses).withColumn("doc", doc).withColumn("problems", problems.cast(schemas.PROBLEMS))
     return mark_latest(checked, "url", ["requested_at", "response_id"], "response_id")
 
 
 def problem_report(checked: DataFrame) -> DataFrame:
     """One row per (response, problem, field) over all checked responses."""
-    return checked.select(
-        "response_id", "url", "used", F.explode("problems").alias("p")
-    ).select("response_id", "url", "used", "p.problem", "p.field")
+    return explode_rows(checked, "problems", ["response_id", "url", "used"], "p").select(
+        "response_id", "url", "used", "p.problem", "p.field"
+    )
 
 
 def require_valid(checked: DataFrame) -> DataFrame:
@@ -88,9 +89,9 @@ def cart_rows(valid: DataFrame) -> DataFrame:
     ``products`` kept as an array of typed structs.
     """
     carts = J.typed(F.col("doc"), J.Arr(CART_SPEC), "$.carts")
-    return valid.select(
-        "response_id", "requested_at", F.posexplode(carts).alias("pos", "cart")
-    ).select("response_id", "requested_at", "pos", "cart.*")
+    return explode_rows(valid.withColumn("_carts", carts), "_carts", ["response_id", "requested_at"], "cart", "pos").select(
+        "response_id", "requested_at", "pos", "cart.*"
+    )
 
 
 def carts_of(rows: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def carts_of(rows: DataFrame) -> DataFrame:
 
 def cart_products_of(rows: DataFrame) -> DataFrame:
     """The bronze cart_products columns: one row per product element."""
-    return rows.select(F.col("id").alias("cart_id"), F.explode("products").alias("p")).select(
+    return explode_rows(rows.withColumnRenamed("id", "cart_id"), "products", ["cart_id"], "p").select(
         "cart_id", F.col("p.id").alias("product_id"), *[F.col(f"p.{c}").alias(c) for c in LINE_FIELDS]
     )
 

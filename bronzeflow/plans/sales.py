@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions import convert as C
 from ..functions import csvtext
+from ..operators.nested import explode_rows
 from ..session import scratch_dir
 from ..sinks import store
 from ..sources import landed
@@ -35,7 +36,7 @@ def converted(classified: DataFrame, keep: list[str] | None = None) -> DataFrame
 
 def problem_report(classified: DataFrame) -> DataFrame:
     """One row per failing (record, field) with the raw field text."""
-    return classified.select("record_id", "file_name", "record_no", F.explode("problems").alias("p")).select(
+    return explode_rows(classified, "problems", ["record_id", "file_name", "record_no"], "p").select(
         "record_id", "file_name", "record_no", "p.field", "p.problem", "p.value"
     )
 
@@ -90,7 +91,7 @@ def file_records(files: DataFrame) -> DataFrame:
     checked.  Fields are raw text; an extra column is ignored.
     """
     text = csvtext.decode_latin1(F.col("content"))
-    recs = files.select("path", "landed_at", csvtext.records(text).alias("recs"))
+    recs = landed.spread(files).select("path", "landed_at", csvtext.records(text).alias("recs"))
     split = recs.select(
         "path", "landed_at",
         csvtext.fields(F.element_at("recs", 1)).alias("header"),

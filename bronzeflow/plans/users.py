@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions import jsonspec as J
+from ..operators.nested import explode_rows
 from ..session import scratch_dir
 from ..sinks import silver, store
 from ..sources import landed
@@ -68,16 +69,14 @@ SILVER_ADDRESS = T.StructType(
 
 def check_documents(docs: DataFrame) -> DataFrame:
     """Add ``doc`` (parsed content) and ``problems`` to landed user files."""
-    return docs.withColumn("doc", J.parse_document(F.col("content"))).withColumn(
+    return landed.spread(docs).withColumn("doc", J.parse_document(F.col("content"))).withColumn(
         "problems", J.document_problems(F.col("doc"), USER_FILE_SPEC).cast(schemas.PROBLEMS)
     )
 
 
 def problem_report(checked: DataFrame) -> DataFrame:
     """One row per (file, problem, field)."""
-    return checked.select("doc_id", "path", F.explode("problems").alias("p")).select(
-        "doc_id", "path", "p.problem", "p.field"
-    )
+    return explode_rows(checked, "problems", ["doc_id", "path"], "p").select("doc_id", "path", "p.problem", "p.field")
 
 
 def require_valid(checked: DataFrame) -> DataFrame:
@@ -92,9 +91,9 @@ def require_valid(checked: DataFrame) -> DataFrame:
 def user_rows(valid: DataFrame) -> DataFrame:
     """One row per user element of valid files, typed, with its position."""
     users = J.typed(F.col("doc"), J.Arr(USER_SPEC), "$.users")
-    return valid.select(
-        "doc_id", "path", "modified_at", F.posexplode(users).alias("pos", "user")
-    ).select("doc_id", "path", "modified_at", "pos", "user.*")
+    return explode_rows(valid.withColumn("_users", users), "_users", ["doc_id", "path", "modified_at"], "user", "pos").select(
+        "doc_id", "path", "modified_at", "pos", "user.*"
+    )
 
 
 def users_of(rows: DataFrame) -> DataFrame:

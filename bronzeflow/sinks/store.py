@@ -86,14 +86,19 @@ def publish_batch(spark: SparkSession, root: str, source: str, batch_id: str, co
     )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its (possibly distributed) file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def load_log(spark: SparkSession, root: str) -> DataFrame:
     """The published batches, one row per table of each batch."""
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(_table_path(root, LOAD_LOG))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], LOG_SCHEMA)
-        raise
+    path = _table_path(root, LOAD_LOG)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], LOG_SCHEMA)
+    return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
 def published_batches(spark: SparkSession, root: str, table: str) -> list[str]:
