@@ -115,13 +115,14 @@ def load_carts(spark: SparkSession, responses: DataFrame, root: str, strict: boo
     """
     checked = check_responses(responses)
     if strict:
-        valid = require_valid(checked)
-        quarantine = None
+        pages = require_valid(checked).persist(StorageLevel.MEMORY_AND_DISK)
+        valid, quarantine = pages, None
     else:
-        used = checked.where("used")
-        valid = used.where(F.size("problems") == 0)
-        quarantine = used.where(F.size("problems") > 0).select("response_id", "url", "body", "problems")
-    rows = cart_rows(valid).persist(StorageLevel.MEMORY_AND_DISK)
+        # One parse feeds the loaded rows and the quarantine.
+        pages = checked.where("used").persist(StorageLevel.MEMORY_AND_DISK)
+        valid = pages.where(F.size("problems") == 0)
+        quarantine = pages.where(F.size("problems") > 0).select("response_id", "url", "body", "problems")
+    rows = cart_rows(valid)
     tables = {
         "carts": (carts_of(rows), schemas.CARTS),
         "cart_products": (cart_products_of(rows), schemas.CART_PRODUCTS),
@@ -132,7 +133,7 @@ def load_carts(spark: SparkSession, responses: DataFrame, root: str, strict: boo
     try:
         counts = store.load_source(spark, root, "carts", tables, batch_id, before_write)
     finally:
-        rows.unpersist()
+        pages.unpersist()
     return {"batch_id": batch_id, "counts": counts}
 
 

@@ -108,12 +108,13 @@ def load_users(spark: SparkSession, docs: DataFrame, root: str, strict: bool = T
     """Load users and user_address from every file as one batch."""
     checked = check_documents(docs)
     if strict:
-        valid = require_valid(checked)
-        quarantine = None
+        files = require_valid(checked).persist(StorageLevel.MEMORY_AND_DISK)
+        valid, quarantine = files, None
     else:
-        valid = checked.where(F.size("problems") == 0)
-        quarantine = checked.where(F.size("problems") > 0).select("doc_id", "path", "content", "problems")
-    rows = user_rows(valid).persist(StorageLevel.MEMORY_AND_DISK)
+        files = checked.persist(StorageLevel.MEMORY_AND_DISK)
+        valid = files.where(F.size("problems") == 0)
+        quarantine = files.where(F.size("problems") > 0).select("doc_id", "path", "content", "problems")
+    rows = user_rows(valid)
     tables = {
         "users": (users_of(rows), schemas.USERS),
         "user_address": (user_address_of(rows), schemas.USER_ADDRESS),
@@ -124,7 +125,7 @@ def load_users(spark: SparkSession, docs: DataFrame, root: str, strict: bool = T
     try:
         counts = store.load_source(spark, root, "users", tables, batch_id, before_write)
     finally:
-        rows.unpersist()
+        files.unpersist()
     return {"batch_id": batch_id, "counts": counts}
 
 
