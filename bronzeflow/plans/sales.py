@@ -239,3 +239,26 @@ def with_line_revenue(good: DataFrame) -> DataFrame:
 
 def purchase_window() -> Window:
     return Window.partitionBy("CustomerID")
+
+
+def header_drift(files: DataFrame) -> DataFrame:
+    """Each CSV file's header against the eight expected column names.
+
+    The header is the first line up to its first CR or LF, decoded as
+    ISO-8859-1 and split on commas, names compared verbatim.
+    """
+    expected = F.array(*[F.lit(n) for n in FIELDS])
+    h = csvtext.header(csvtext.decode_latin1(F.col("content")))
+    with_h = files.select("file_id", "path", h.alias("header"))
+    missing = F.filter(expected, lambda n: ~F.array_contains(F.col("header"), n))
+    extra = F.filter("header", lambda n: ~F.array_contains(expected, n))
+    present = F.filter("header", lambda n: F.array_contains(expected, n))
+    return with_h.select(
+        "file_id", "path", "header", missing.alias("missing"), extra.alias("extra"),
+        ((F.size(missing) == 0) & (present != expected)).alias("reordered"),
+    )
+
+
+def csv_header_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing, extra and reordered header names of each raw sales CSV file."""
+    return header_drift(landed.retail_files(spark, folder))

@@ -136,3 +136,16 @@ def test_csv_ragged_or_missing_column_fails(spark):
     missing = "InvoiceNo,StockCode\n1,2\n".encode("latin-1")
     with pytest.raises(Exception):
         sales.require_well_formed(sales.file_records(csv_files(spark, [missing]))).collect()
+
+
+def test_header_drift(spark):
+    files = csv_files(spark, [
+        (HEADER + "\r\n1,2\n").encode("latin-1"),
+        ("Country,Channel,InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID\n").encode("latin-1"),
+        ("InvoiceNo,Stockcode,Description\n").encode("latin-1"),
+    ])
+    got = {r.file_id: (r.header, r.missing, r.extra, r.reordered) for r in sales.header_drift(files).collect()}
+    assert got[1] == (HEADER.split(","), [], [], False)
+    assert got[2][1:] == ([], ["Channel"], True)
+    assert got[3][1:] == (["StockCode", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"],
+                          ["Stockcode"], False)
