@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,21 +53,17 @@ def _table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
 
-def write_batch(df: DataFrame, root: str, table: str, batch_id: str, schema: T.StructType) -> Observation:
+def write_batch(df: DataFrame, root: str, table: str, batch_id: str, schema: T.StructType) -> int:
     """Write one table's rows of a batch (unpublished); returns the row count.
 
-    The count is gathered by ``observe`` during the write itself, so no
-    second pass over the data is needed.
+    The count is read back from the written Parquet footers, which needs no
+    second pass over the data.  (Write-time ``observe`` would also do, but it
+    leaves session state that later MLlib jobs cannot serialize.)
     """
-    obs = Observation(f"{table}-{batch_id}")
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    (
-        df.select(*cols)
-        .observe(obs, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
-        .parquet(f"{_table_path(root, table)}/{BATCH_COLUMN}={batch_id}")
-    )
-    return obs
+    path = f"{_table_path(root, table)}/{BATCH_COLUMN}={batch_id}"
+    df.select(*cols).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path).count()
 
 
 def publish_batch(spark: SparkSession, root: str, source: str, batch_id: str, counts: dict[str, int]) -> None:
@@ -169,8 +165,7 @@ def load_source(
         for table, (df, schema) in tables.items():
             if before_write is not None:
                 before_write(source, table)
-            obs = write_batch(df, root, table, batch_id, schema)
-            counts[table] = int(obs.get["rows"])
+            counts[table] = write_batch(df, root, table, batch_id, schema)
     except SourceFailed:
         raise
     except Exception as exc:
