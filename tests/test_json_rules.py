@@ -133,6 +133,7 @@ def user(uid=1, **over):
          "image": "x.png", "bloodGroup": "O-", "height": 170.5, "weight": 60, "eyeColor": "Brown",
          "address": {"address": "1 Main", "city": "C", "state": "S", "stateCode": "SC", "postalCode": "01234",
                      "coordinates": {"lat": 1.5, "lng": -2.25}, "country": "X"},
+         # An extra key the load must drop; the value is made up for the test.
          "password": "made-up-for-test"}
     u.update(over)
     return u
