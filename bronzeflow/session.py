@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -22,13 +23,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and job scratch tables.
 
     Uses ``spark.checkpoint.dir`` or the context's checkpoint folder when the
-    cluster names one; only when neither is set (local runs and tests) a fresh
-    local folder is made and registered.
+    cluster names one. Only a local session may go without: it gets a fresh
+    local folder, which other machines could not read.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = sc.getCheckpointDir()
+    if not root and not re.match(r"local(\[|$)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     if not root:
         root = tempfile.mkdtemp(prefix="bronzeflow-")
         spark.conf.set("spark.checkpoint.dir", root)
