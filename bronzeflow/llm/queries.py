@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bronzeflow.llm import decontaminate, line_dedup, packing, quality_knn, secret_scan, syncmers, token_shards, url_rules
+from bronzeflow.llm import decontaminate, line_dedup, ngram_join, packing, quality_knn, secret_scan, suffix_dedup, syncmers, token_shards, url_rules
 from bronzeflow.session import scratch_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -86,3 +86,14 @@ def token_shard_contents(spark: SparkSession, folder: str) -> DataFrame:
 def edit_proof_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """A fingerprint of each document, and its likeness to an edited text and to another document."""
     return syncmers.fingerprint_edits(_documents(spark, folder))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return ngram_join.similar_groups(_documents(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much of it repeats passages of earlier documents, and what is left."""
+    cut = suffix_dedup.remove_repeated_passages(_documents(spark, folder))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -90,3 +90,30 @@ def byte_table(pattern: bytes) -> np.ndarray:
 #: Lower-cases A to Z and nothing else.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+
+
+def pack_columns(*columns: np.ndarray) -> bytes:
+    """Arrays of one length as bytes, with equal bytes of neighbouring numbers side by side, which compresses well."""
+    kinds = ",".join(c.dtype.str for c in columns).encode()
+    return b"%b\n%d\n" % (kinds, len(columns[0])) + b"".join(np.ascontiguousarray(c).view(np.uint8).reshape(len(c), -1).T.tobytes() for c in columns)
+
+
+def unpack_columns(packed: bytes) -> list[np.ndarray]:
+    """The arrays that :func:`pack_columns` was given."""
+    kinds, size, body = packed.split(b"\n", 2)
+    out, at, size = [], 0, int(size)
+    for kind in kinds.decode().split(","):
+        kind = np.dtype(kind)
+        part = np.frombuffer(body, np.uint8, size * kind.itemsize, at).reshape(kind.itemsize, size)
+        out.append(np.ascontiguousarray(part.T).view(kind).reshape(size))
+        at += size * kind.itemsize
+    return out
+
+
+def deal_out(keys: np.ndarray, parts: int) -> list[tuple[int, np.ndarray]]:
+    """Row numbers by the range of ``parts`` equal ranges that their 64-bit key lies in."""
+    part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    counts = np.bincount(part, minlength=parts)
+    ends = np.cumsum(counts)
+    return [(p, order[ends[p] - counts[p] : ends[p]]) for p in np.flatnonzero(counts).tolist()]

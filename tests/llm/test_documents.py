@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from bronzeflow.llm import decontaminate, line_dedup, packing, queries, secret_scan, syncmers, token_shards, url_rules
+from bronzeflow.llm import decontaminate, line_dedup, ngram_join, packing, queries, secret_scan, suffix_dedup, syncmers, token_shards, url_rules
 from tests.llm.cases import PASSAGE, TEXTS, documents
 
 
@@ -226,3 +226,51 @@ def test_query_digests(spark, sf001, sample):
     ids = {d: i for (d, _), i in zip(sample, direct_ids(sample))}
     for r in queries.token_shard_contents(spark, sf001).collect():
         assert r.ids_crc32 == zlib.crc32(np.array([*ids[r.doc_id], 0], "<u4").tobytes())
+
+
+def test_similar_groups(spark, texts):
+    if texts and len(texts) < 100:
+        long = [f"w{i}" for i in range(80)]
+        near = [" ".join(long[: 80 - k]) for k in range(0, 60, 6)]
+        texts = [*texts, *((100 + i, t) for i, t in enumerate(near)), (200, " ".join(long[:6])), (201, "A b c"), (202, "a\tb\n c")]
+    sets, rows = defaultdict(list), []
+    for doc_id, text in texts:
+        own = re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in text or ""))
+        grams = {tuple(own[i : i + 5]) for i in range(max(1, len(own) - 4))} if own else set()
+        rows.append((doc_id, len(grams)))
+        if grams and doc_id is not None:
+            sets[doc_id].append(grams)
+    group = {d: d for d, _ in texts}
+
+    def root(d):
+        while group[d] != d:
+            d = group[d]
+        return d
+
+    ids = sorted(sets)
+    for i, a in enumerate(ids):
+        for b in ids[i + 1 :]:
+            if any(100 * len(x & y) >= 75 * len(x | y) for x in sets[a] for y in sets[b]):
+                low, high = sorted((root(a), root(b)))
+                group[high] = low
+    got = ngram_join.similar_groups(documents(spark, texts), task_bytes=100_000)
+    assert bag(map(tuple, got.collect())) == bag((d, n, d if d is None else root(d)) for d, n in rows)
+
+
+def test_repeated_passages(spark, texts):
+    first, expected = {}, []
+    for doc_id, text in texts:
+        raw = (text or "").encode()
+        for i in range(len(raw) - 49) if doc_id is not None else ():
+            first[raw[i : i + 50]] = min(doc_id, first.get(raw[i : i + 50], doc_id))
+    for doc_id, text in texts:
+        raw = (text or "").encode()
+        gone = np.zeros(len(raw) + 1, bool)
+        for i in range(len(raw) - 49) if doc_id is not None else ():
+            if first[raw[i : i + 50]] < doc_id:
+                gone[i : i + 50] = True
+        spans = int((gone[:-1] & ~gone[1:]).sum())
+        expected.append((doc_id, len(raw), int(gone.sum()), spans, bytes(b for b, g in zip(raw, gone) if not g)))
+    for size in (1 << 23, 20_000):
+        got = suffix_dedup.remove_repeated_passages(documents(spark, texts), task_bytes=size)
+        assert bag((*r[:4], bytes(r.kept)) for r in got.collect()) == bag(expected)
