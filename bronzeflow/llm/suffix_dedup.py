@@ -24,8 +24,8 @@ from bronzeflow.llm.textbytes import deal_out, mix, pack_columns, span_hashes, s
 from bronzeflow.session import checkpoint_root
 
 LENGTH = 50
-#: Bytes of the pieces that serve as anchors.
-PIECE = 16
+#: Bytes of the pieces that serve as anchors. Longer ones are shared by chance less often, but there are more of them.
+PIECE = 24
 #: Text in one task.
 TASK_BYTES = 8 << 20
 _NONE = np.uint64(2**64 - 1)
@@ -103,7 +103,7 @@ def _anchors(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Recor
     """The distinct anchors of each document, packed by range of anchors."""
     for batch in batches:
         data, offsets = text_bytes(batch.column(1))
-        docs, rows = batch.column(0).to_numpy(), batch.column(2).to_numpy()
+        rows = _row_mark(batch.column(2).to_numpy())
         found = []
         for first, last in steps(offsets):
             edges = offsets[first : last + 1] - offsets[first]
@@ -112,23 +112,23 @@ def _anchors(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Recor
             found.append((anchors, owner))
         anchors, owner = np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
         if len(anchors):
-            yield _rows([(p, pack_columns(*_short(anchors[at]), docs[owner[at]], rows[owner[at]])) for p, at in deal_out(mix(anchors), parts)])
+            yield _rows([(p, pack_columns(*_short(anchors[at]), rows[owner[at]])) for p, at in deal_out(mix(anchors), parts)])
 
 
 def _shared(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    """Anchors that two documents or more have, packed by range of rows."""
+    """Anchors that two texts or more have, packed by range of rows."""
     packed = [unpack_columns(p) for batch in batches for p in batch.column(1).to_pylist()]
     if not packed:
         return
-    low, high, docs, rows = (np.concatenate(c) for c in zip(*packed))
+    low, high, rows = (np.concatenate(c) for c in zip(*packed))
     keys = high.astype(np.uint64) << np.uint64(32) | low
     order = np.argsort(keys, kind="stable")
-    keys, docs, rows = keys[order], docs[order], rows[order]
+    keys, rows = keys[order], rows[order]
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    several = np.minimum.reduceat(docs, starts) != np.maximum.reduceat(docs, starts)
+    several = np.minimum.reduceat(rows, starts) != np.maximum.reduceat(rows, starts)
     keep = np.repeat(several, np.diff(np.append(starts, len(keys))))
     keys, rows = keys[keep], rows[keep]
-    yield _rows([(p, pack_columns(rows[at], *_short(keys[at]))) for p, at in deal_out(rows.view(np.uint64), parts)])
+    yield _rows([(p, pack_columns(rows[at], *_short(keys[at]))) for p, at in deal_out(rows.astype(np.uint64) << np.uint64(32), parts)])
 
 
 def _texts(batches: Iterator[pa.RecordBatch], held: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +147,7 @@ def _contexts(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Reco
     wanted = None
     for batch in _texts(batches, held):
         if wanted is None:
-            columns = [np.concatenate(c) for c in zip(*held)] or [np.empty(0, t) for t in (np.int64, np.uint32, np.uint16)]
+            columns = [np.concatenate(c) for c in zip(*held)] or [np.empty(0, t) for t in (np.uint32, np.uint32, np.uint16)]
             wanted = np.unique(_pair(columns[0], columns[2].astype(np.uint64) << np.uint64(32) | columns[1]))
         docs, rows = batch.column(2).fill_null(0).to_numpy(), batch.column(3).to_numpy()
         data, offsets = text_bytes(batch.column(4))
@@ -155,7 +155,7 @@ def _contexts(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Reco
             part, edges = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
             starts, ends, anchors = anchor_runs(part, edges)
             owner = np.searchsorted(edges, starts, side="right") - 1
-            pairs = _pair(rows[first + owner], anchors & np.uint64(2**48 - 1))
+            pairs = _pair(_row_mark(rows[first + owner]), anchors & np.uint64(2**48 - 1))
             at = np.minimum(np.searchsorted(wanted, pairs), len(wanted) - 1)
             some = np.flatnonzero(wanted[at] == pairs) if len(wanted) else np.empty(0, np.int64)
             if not len(some):
@@ -169,7 +169,12 @@ def _contexts(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Reco
 
 
 def _pair(rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    return mix(rows.view(np.uint64)) ^ mix(keys + np.uint64(1))
+    return mix(rows.astype(np.uint64)) ^ mix(keys + np.uint64(1))
+
+
+def _row_mark(rows: np.ndarray) -> np.ndarray:
+    """Half of a row's hash. Rows that share it only send each other's text along in vain."""
+    return (rows.view(np.uint64) >> np.uint64(32)).astype(np.uint32)
 
 
 def _suffixes(packed: bytes) -> Iterator[tuple[np.ndarray, ...]]:
