@@ -155,7 +155,8 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _candidates(met: DataFrame, labels: DataFrame | None, pick: int | None) -> DataFrame:
     """Pairs of documents that share a prefix n-gram, are in different components and pass the filters.
 
-    With ``pick``, each document is paired only with one of those it meets.
+    With ``pick``, each document is paired only with one of those it meets at
+    an n-gram, and if it is 0, only with the smallest of these.
     """
     if labels is None:
         near = met.withColumn("label", F.col("id"))
@@ -167,7 +168,8 @@ def _candidates(met: DataFrame, labels: DataFrame | None, pick: int | None) -> D
     pairs = near.join(spread.select("gram", "y"), "gram") if pick is not None else near.join(spread.select("gram"), "gram", "left_semi").join(near.withColumnRenamed("x", "y"), "gram").where("x.id < y.id")
     need = _needed(F.col("x.n"), F.col("y.n"))
     passes = (F.col("x.label") != F.col("y.label")) & (F.least("x.n", "y.n") * 4 >= F.greatest("x.n", "y.n") * 3) & (F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")) >= need)
-    return pairs.where(passes).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    pairs = pairs.where(passes).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+    return pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b") if pick == 0 else pairs.distinct()
 
 
 def similar_groups(docs: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
