@@ -112,11 +112,14 @@ def object_problems(o: Column, spec: Obj, path: str = "") -> Column:
 def parse_document(text: Column) -> Column:
     """Parse text as one JSON value; NULL when it is not strict JSON.
 
-    Single quotes, truncation and an empty text give NULL.  Text after the
-    closing brace of an object is also rejected.
+    Single quotes, truncation and an empty text give NULL.  The parser stops
+    after the first value, so the text is parsed inside a list and inside an
+    object: text after the value breaks at least one of them.
     """
-    v = F.try_parse_json(text)
-    return F.when(text.rlike(r"\}\s*$") | v.isNull() | ~is_object(v), v)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}")))
+    single = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+    return F.when(listed.isNotNull() & held.isNotNull() & single, F.try_variant_get(held, "$.d", "variant"))
 
 
 def document_problems(doc: Column, spec: Obj) -> Column:

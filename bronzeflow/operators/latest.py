@@ -19,8 +19,3 @@ def mark_latest(df: DataFrame, key: str, order: list[str], id_col: str, flag: st
     )
     joined = df.join(winners, (df[key] == F.col("_wkey")) & (df[id_col] == F.col("_wid")), "left")
     return joined.withColumn(flag, F.col("_wid").isNotNull()).drop("_wkey", "_wid")
-
-
-def latest_by(value: Column, *order: Column) -> Column:
-    """Aggregate: the ``value`` of the row with the greatest ``order`` tuple."""
-    return F.max_by(value, F.struct(*order))

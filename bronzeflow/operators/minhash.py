@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 NUM_HASHES = 256
 
 
@@ -27,13 +29,9 @@ def band_width(threshold: float, k: int = NUM_HASHES, recall: float = 0.999) ->
 
 
 def signatures(members: DataFrame, k: int = NUM_HASHES) -> DataFrame:
-    """``set_id, i, h``: the i-th MinHash of each set, for i in 0..k-1."""
-    idx = F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("i")
-    return (
-        members.select("set_id", "member", idx)
-        .groupBy("set_id", "i")
-        .agg(F.min(F.xxhash64(F.col("i"), F.col("member"))).alias("h"))
-    )
+    """``set_id, h``: the k MinHashes of each set, all found in one aggregation."""
+    hashes = [F.min(F.xxhash64(F.lit(i), F.col("member"))) for i in range(k)]
+    return members.groupBy("set_id").agg(F.array(*hashes).alias("h"))
 
 
 def similar_sets(members: DataFrame, threshold: float, k: int = NUM_HASHES) -> DataFrame:
@@ -41,23 +39,16 @@ def similar_sets(members: DataFrame, threshold: float, k: int = NUM_HASHES) -> D
 
     ``members`` holds distinct ``set_id, member`` rows.
     """
-    sig = signatures(members, k)
+    checkpoint_root(members.sparkSession)
+    sig = signatures(members, k).checkpoint()
     r = band_width(threshold, k)
-    bands = k // r
-    banded = (
-        sig.where(F.col("i") < bands * r)
-        .groupBy("set_id", (F.col("i") / r).cast("int").alias("band"))
-        .agg(F.xxhash64(F.array_sort(F.collect_list(F.struct("i", "h")))).alias("bucket"))
-    )
-    a = banded.select(F.col("set_id").alias("set_a"), "band", "bucket")
-    b = banded.select(F.col("set_id").alias("set_b"), "band", "bucket")
-    candidates = a.join(b, ["band", "bucket"]).where(F.col("set_a") < F.col("set_b")).select("set_a", "set_b").distinct()
-    sa = sig.select(F.col("set_id").alias("set_a"), "i", F.col("h").alias("ha"))
-    sb = sig.select(F.col("set_id").alias("set_b"), "i", F.col("h").alias("hb"))
-    agree = (
-        candidates.join(sa, "set_a")
-        .join(sb, ["set_b", "i"])
-        .groupBy("set_a", "set_b")
-        .agg((F.sum((F.col("ha") == F.col("hb")).cast("int")) / F.lit(k)).alias("jaccard"))
+    buckets = F.array(*[F.xxhash64(F.lit(b), F.slice("h", b * r + 1, r)) for b in range(k // r)])
+    banded = sig.select("set_id", F.explode(buckets).alias("bucket"))
+    a = banded.select(F.col("set_id").alias("set_a"), "bucket")
+    b = banded.select(F.col("set_id").alias("set_b"), "bucket")
+    candidates = a.join(b, "bucket").where(F.col("set_a") < F.col("set_b")).select("set_a", "set_b").distinct()
+    both = candidates.join(sig.select(F.col("set_id").alias("set_a"), F.col("h").alias("ha")), "set_a").join(
+        sig.select(F.col("set_id").alias("set_b"), F.col("h").alias("hb")), "set_b"
     )
-    return agree.where(F.col("jaccard") >= threshold)
+    same = F.size(F.filter(F.zip_with("ha", "hb", lambda x, y: x == y), lambda x: x))
+    return both.select("set_a", "set_b", (same / F.lit(k)).alias("jaccard")).where(F.col("jaccard") >= threshold)

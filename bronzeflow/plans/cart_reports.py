@@ -67,8 +67,9 @@ def top_cart_users(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("carts"), F.sum("total").alias("value")
     )
     w = Window.partitionBy(F.lit(0)).orderBy(F.col("carts").desc(), F.col("userId").asc())
-    # A global top-k: Spark keeps only k rows per task before the single sort.
-    return per.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k).select(
+    # Each task keeps its first k users; only those are sorted and numbered together.
+    top = per.orderBy(F.col("carts").desc(), F.col("userId").asc()).limit(k)
+    return top.withColumn("rank", F.row_number().over(w).cast("int")).select(
         "rank", "userId", "carts", "value"
     )
 

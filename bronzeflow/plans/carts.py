@@ -54,7 +54,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
         F.col("status_code") != 200,
         F.array(F.struct(F.lit("status").alias("problem"), F.lit(None).cast("string").alias("field"))),
     ).otherwise(J.document_problems(F.col("doc"), CART_PAGE_SPEC))
-    checked = landed.spread(responses).withColumn("doc", doc).withColumn("problems", problems.cast(schemas.PROBLEMS))
+    checked = responses.withColumn("doc", doc).withColumn("problems", problems.cast(schemas.PROBLEMS))
     return mark_latest(checked, "url", ["requested_at", "response_id"], "response_id")
 
 
@@ -242,6 +242,11 @@ def cart_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return sums.where(F.coalesce(differs, F.lit(False)))
 
 
+def _of_shard(df: DataFrame) -> DataFrame:
+    """``df`` with its shard renamed for a join in which URLs without one form a shard too."""
+    return df.withColumnRenamed("shard", "_shard")
+
+
 def cart_page_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed shard, whether the used readable pages cover the declared carts."""
     def qparam(name: str):
@@ -263,9 +268,10 @@ def cart_page_coverage(spark: SparkSession, folder: str) -> DataFrame:
     )
     in_range = (
         pages.where("readable")
-        .join(per_shard, "shard")
+        .join(_of_shard(per_shard), F.col("shard").eqNullSafe(F.col("_shard")))
+        .drop("_shard")
         .where(
-            (F.col("skip") % F.col("page_limit") == 0)
+            (F.when(F.col("page_limit") > 0, F.col("skip") % F.col("page_limit")) == 0)
             & (F.col("skip") >= 0)
             & (F.col("skip") < F.col("declared_total"))
         )
@@ -284,8 +290,8 @@ def cart_page_coverage(spark: SparkSession, folder: str) -> DataFrame:
         F.greatest(F.lit(0), F.ceil(F.col("declared_total") / F.col("page_limit"))).cast("bigint"),
     )
     return (
-        per_shard.join(in_range, "shard", "left")
-        .join(seen, "shard", "left")
+        per_shard.join(_of_shard(in_range), F.col("shard").eqNullSafe(F.col("_shard")), "left").drop("_shard")
+        .join(_of_shard(seen), F.col("shard").eqNullSafe(F.col("_shard")), "left")
         .select(
             "shard",
             "declared_total",

@@ -18,6 +18,7 @@ from ..operators.nested import explode_rows
 from ..session import scratch_dir
 from ..sinks import store
 from ..sources import landed
+from ..sources.files import scan_csv_files
 
 FIELDS = schemas.SALES_FIELDS
 META = ["record_id", "file_name", "record_no", "landed_at"]
@@ -91,21 +92,22 @@ def file_records(files: DataFrame) -> DataFrame:
     checked.  Fields are raw text; an extra column is ignored.
     """
     text = csvtext.decode_latin1(F.col("content"))
-    recs = landed.spread(files).select("path", "landed_at", csvtext.records(text).alias("recs"))
+    recs = files.select("path", "landed_at", csvtext.records(text).alias("recs"))
     split = recs.select(
         "path", "landed_at",
-        csvtext.fields(F.element_at("recs", 1)).alias("header"),
-        F.posexplode(F.slice("recs", 2, 2147483647)).alias("pos", "rec"),
+        F.coalesce(csvtext.fields(F.try_element_at("recs", F.lit(1))), F.array().cast("array<string>")).alias("header"),
+        # A file without records keeps one row, so that its header is checked too.
+        F.posexplode_outer(F.slice("recs", 2, 2147483647)).alias("pos", "rec"),
     ).select("path", "landed_at", "header", (F.col("pos") + 1).cast("bigint").alias("record_no"),
-             csvtext.fields(F.col("rec")).alias("f"))
+             csvtext.fields(F.col("rec")).alias("f"), F.coalesce(csvtext.is_unclosed(F.col("rec")), F.lit(False)).alias("unclosed"))
     bound = [
-        F.when(F.array_position("header", n) > 0, F.element_at("f", F.array_position("header", n).cast("int"))).alias(n)
+        F.when(F.array_position("header", n) > 0, F.try_element_at("f", F.array_position("header", n).cast("int"))).alias(n)
         for n in FIELDS
     ]
     missing = F.filter(F.array(*[F.lit(n) for n in FIELDS]), lambda n: ~F.array_contains(F.col("header"), n))
     return split.select(
         F.col("path").alias("file_name"), "record_no", "landed_at", *bound,
-        F.size("f").alias("n_fields"), F.size("header").alias("n_header"), missing.alias("missing"),
+        F.size("f").alias("n_fields"), F.size("header").alias("n_header"), missing.alias("missing"), "unclosed",
     )
 
 
@@ -115,8 +117,35 @@ def require_well_formed(recs: DataFrame) -> DataFrame:
         F.lit(" fields="), F.col("n_fields").cast("string"), F.lit(" header="), F.col("n_header").cast("string"),
         F.lit(" missing="), F.array_join("missing", ","),
     )
-    ok = (F.size("missing") == 0) & (F.col("n_fields") == F.col("n_header"))
-    return recs.where(F.assert_true(ok, message).isNull())
+    ok = (F.size("missing") == 0) & ~F.col("unclosed") & (F.col("record_no").isNull() | (F.col("n_fields") == F.col("n_header")))
+    return recs.where(F.assert_true(ok, message).isNull() & F.col("record_no").isNotNull())
+
+
+def load_sales_files(spark: SparkSession, paths: list[str] | str, root: str) -> dict:
+    """Load Latin-1 CSV files by path, setting bad files and records aside.
+
+    A file is bad as a whole if it is empty or its header lacks a column; a
+    record is bad if it is ragged, has an unclosed quote or a value that cannot
+    be converted. Both go to ``sales_file_quarantine`` with the reason, files
+    without a record number.
+    """
+    recs = classify(file_records(scan_csv_files(spark, paths)))
+    reason = (
+        F.when(F.size("missing") > 0, F.concat(F.lit("missing columns: "), F.array_join("missing", ",")))
+        .when(F.col("record_no").isNull(), F.lit(None))
+        .when(F.col("unclosed"), F.lit("unclosed quote"))
+        .when(F.col("n_fields") != F.col("n_header"), F.lit("wrong number of fields"))
+        .when(F.size("problems") > 0, F.to_json("problems"))
+    )
+    judged = recs.withColumn("reason", reason)
+    whole = F.size("missing") > 0
+    bad = judged.where(F.col("reason").isNotNull() & (~whole | (F.coalesce("record_no", F.lit(1)) == 1)))
+    tables = {
+        "online_retail": (converted(judged.where(F.col("reason").isNull() & F.col("record_no").isNotNull())), schemas.ONLINE_RETAIL),
+        "sales_file_quarantine": (bad.select(F.col("file_name").alias("path"), F.when(~whole, F.col("record_no")).alias("record_no"), "reason"), schemas.SALES_FILE_QUARANTINE),
+    }
+    batch_id = store.new_batch_id("sales")
+    return {"batch_id": batch_id, "counts": store.load_source(spark, root, "sales", tables, batch_id)}
 
 
 # Jobs over the landing folder -------------------------------------------------
@@ -217,7 +246,7 @@ def write_sales_by_month(good: DataFrame, path: str) -> None:
     month = F.trunc(F.col("InvoiceDate").cast("date"), "month")
     distinct = good.select(*FIELDS).distinct().withColumn("invoice_month", month)
     (
-        distinct.repartition("invoice_month")
+        distinct.hint("rebalance", "invoice_month")  # a large month goes to several tasks
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("invoice_month")
@@ -230,17 +259,6 @@ def read_sales_by_month(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(f"{schema}, invoice_month date").parquet(path)
 
 
-def with_line_revenue(good: DataFrame) -> DataFrame:
-    """Add ``revenue``: Quantity times UnitPrice, 0 when the price is NULL."""
-    return good.withColumn(
-        "revenue", F.coalesce(F.col("Quantity") * F.col("UnitPrice"), F.lit(0.0))
-    )
-
-
-def purchase_window() -> Window:
-    return Window.partitionBy("CustomerID")
-
-
 def header_drift(files: DataFrame) -> DataFrame:
     """Each CSV file's header against the eight expected column names.
 

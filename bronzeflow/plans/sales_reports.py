@@ -258,7 +258,7 @@ def stock_code_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     )
     descs = F.transform("ds", lambda x: x["d"])
     return ranked.select(
-        "StockCode", F.size("ds").cast("bigint").alias("variants"), F.element_at(descs, 1).alias("top_description"),
+        "StockCode", F.size("ds").cast("bigint").alias("variants"), F.try_element_at(descs, F.lit(1)).alias("top_description"),
         descs.alias("descriptions"), F.col("null_lines").cast("bigint"),
     ).withColumn("top_description", F.when(F.col("variants") > 0, F.col("top_description")))
 

@@ -20,6 +20,7 @@ from ..operators.nested import explode_rows
 from ..session import scratch_dir
 from ..sinks import silver, store
 from ..sources import landed
+from ..sources.files import scan_json_document
 
 COORDINATES_SPEC = J.Obj((("lat", "double"), ("lng", "double")))
 
@@ -69,7 +70,7 @@ SILVER_ADDRESS = T.StructType(
 
 def check_documents(docs: DataFrame) -> DataFrame:
     """Add ``doc`` (parsed content) and ``problems`` to landed user files."""
-    return landed.spread(docs).withColumn("doc", J.parse_document(F.col("content"))).withColumn(
+    return docs.withColumn("doc", J.parse_document(F.col("content"))).withColumn(
         "problems", J.document_problems(F.col("doc"), USER_FILE_SPEC).cast(schemas.PROBLEMS)
     )
 
@@ -129,6 +130,11 @@ def load_users(spark: SparkSession, docs: DataFrame, root: str, strict: bool = T
     return {"batch_id": batch_id, "counts": counts}
 
 
+def load_user_files(spark: SparkSession, paths: list[str] | str, root: str) -> dict:
+    """Load JSON files by path; invalid ones go whole to ``user_quarantine`` with their problems."""
+    return load_users(spark, scan_json_document(spark, paths), root, strict=False)
+
+
 def valid_rows(docs: DataFrame) -> DataFrame:
     """User elements of every valid file (all versions, repeats kept)."""
     return user_rows(check_documents(docs).where(F.size("problems") == 0))
@@ -225,22 +231,17 @@ def user_profile_history(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_user_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Files whose content equals that of an earlier landed file, byte for byte.
 
-    Files are grouped by a SHA-256 digest of their content, so only narrow
-    rows are shuffled; matches are then confirmed on the full content.
+    Equal SHA-256 digests and lengths stand for equal content, so the texts
+    themselves are never shuffled. The first file of each digest is found by
+    partial aggregation, however often it was delivered again.
     """
     docs = landed.user_documents(spark, folder)
     keyed = docs.select("doc_id", "path", "modified_at", F.sha2("content", 256).alias("h"), F.length("content").alias("n"))
-    w = Window.partitionBy("h", "n").orderBy("modified_at", "doc_id")
-    firsts = keyed.withColumn("first_doc_id", F.first("doc_id").over(w)).withColumn(
-        "first_path", F.first("path").over(w)
-    ).where(F.col("doc_id") != F.col("first_doc_id"))
-    a = docs.select(F.col("doc_id").alias("_a"), F.col("content").alias("_ca"))
-    b = docs.select(F.col("doc_id").alias("_b"), F.col("content").alias("_cb"))
+    first = keyed.groupBy("h", "n").agg(F.min(F.struct("modified_at", "doc_id", "path")).alias("first"), F.count(F.lit(1)).alias("copies"))
     return (
-        firsts.join(a, firsts.doc_id == a._a)
-        .join(b, firsts.first_doc_id == b._b)
-        .where(F.col("_ca") == F.col("_cb"))
-        .select("doc_id", "path", "first_doc_id", "first_path")
+        keyed.join(first.where("copies > 1"), ["h", "n"])
+        .where(F.col("doc_id") != F.col("first.doc_id"))
+        .select("doc_id", "path", F.col("first.doc_id").alias("first_doc_id"), F.col("first.path").alias("first_path"))
     )
 
 

@@ -153,3 +153,9 @@ ALL_TABLES.update({
     "sales_quarantine": SALES_QUARANTINE,
     "user_quarantine": USER_QUARANTINE,
 })
+
+SALES_FILE_QUARANTINE = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("record_no", T.LongType()),
+    T.StructField("reason", T.StringType()),
+])

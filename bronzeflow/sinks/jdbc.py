@@ -19,7 +19,6 @@ _SQL_TYPES = {
     T.LongType: "BIGINT",
     T.IntegerType: "INTEGER",
     T.DoubleType: "DOUBLE PRECISION",
-    T.StringType: "VARCHAR(4000)",
     T.TimestampNTZType: "TIMESTAMP",
     T.DateType: "DATE",
     T.BooleanType: "BOOLEAN",
@@ -27,8 +26,8 @@ _SQL_TYPES = {
 
 
 def column_types(schema: T.StructType) -> str:
-    """The ``createTableColumnTypes`` option for a bronze schema."""
-    return ", ".join(f"{f.name} {_SQL_TYPES[type(f.dataType)]}" for f in schema.fields)
+    """The ``createTableColumnTypes`` option for a bronze schema. Text keeps the database's own unbounded type."""
+    return ", ".join(f"{f.name} {_SQL_TYPES[type(f.dataType)]}" for f in schema.fields if type(f.dataType) in _SQL_TYPES)
 
 
 def sink_jdbc(df: DataFrame, url: str, table: str, schema: T.StructType, properties: dict,

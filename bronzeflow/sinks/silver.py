@@ -19,10 +19,10 @@ from . import store
 
 def current(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
     """The latest published snapshot of a silver table (empty if none)."""
-    snaps = store.published_batches(spark, root, table)
-    if not snaps:
+    last = store.published_batches(spark, root, table).agg(F.max("batch_id")).first()[0]
+    if last is None:
         return spark.createDataFrame([], schema)
-    return store.read_table(spark, root, table, schema, [max(snaps)])
+    return store.read_table(spark, root, table, schema, [last])
 
 
 def pick_latest(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:

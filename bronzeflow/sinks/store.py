@@ -97,10 +97,9 @@ def load_log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
-def published_batches(spark: SparkSession, root: str, table: str) -> list[str]:
-    """Ids of the published batches of one table (metadata: one per load)."""
-    log = load_log(spark, root).where(F.col("table_name") == table)
-    return sorted({r.batch_id for r in log.select("batch_id").distinct().collect()})
+def published_batches(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Ids of the published batches of one table, as one column ``batch_id``."""
+    return load_log(spark, root).where(F.col("table_name") == table).select("batch_id").distinct()
 
 
 def read_table(
@@ -114,21 +113,22 @@ def read_table(
     """Rows of a table's published batches, without the batch id column.
 
     ``batch_ids`` narrows the read to some published batches.  The batch
-    filter is on the partition column, so unpublished folders are pruned at
-    planning time and never scanned.
+    ids are joined on the partition column, so the scan can prune unpublished
+    folders, however many batches there are.
     """
     published = published_batches(spark, root, table)
     if batch_ids is not None:
-        published = [b for b in published if b in set(batch_ids)]
+        published = published.where(F.col("batch_id").isin(list(batch_ids)))
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.StringType())])
-    if not published:
+    if not path_exists(spark, _table_path(root, table)):
         df = spark.createDataFrame([], full)
     else:
         df = (
             spark.read.schema(full)
             .option("basePath", _table_path(root, table))
             .parquet(_table_path(root, table))
-            .where(F.col(BATCH_COLUMN).isin(published))
+            .join(published, BATCH_COLUMN, "left_semi")
+            .select(*full.names)
         )
     return df if with_batch else df.drop(BATCH_COLUMN)
 
@@ -154,11 +154,18 @@ def load_source(
 ) -> dict[str, int]:
     """Write all tables of one source under one batch id, then publish them.
 
+    A batch that is already in the load log is left as it is, and its logged
+    counts are returned: a stream that replays its last batch after a restart
+    can neither change nor hide published rows.
     Any failure while writing (a rule check raised inside the plan, a lost
     job) leaves the batch unpublished and raises :class:`SourceFailed`.
     ``before_write(source, table)`` is called before each table is written;
     it lets a caller stop a run part-way.
     """
+    if batch_id is not None:
+        logged = load_log(spark, root).where((F.col("batch_id") == batch_id) & (F.col("source") == source)).collect()
+        if logged:
+            return {r.table_name: r.row_count for r in logged}
     batch_id = batch_id or new_batch_id(source)
     counts: dict[str, int] = {}
     try:

@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 
 def scan_json_document(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Read each UTF-8 file as one JSON document: columns ``path, content``."""
-    return (
-        spark.read.text(paths, wholetext=True)
-        .select(F.input_file_name().alias("path"), F.col("value").alias("content"))
+    """Read each UTF-8 file as one JSON document: columns ``doc_id, path, modified_at, content``.
+
+    ``doc_id`` is a hash of the path, so it does not depend on the other files.
+    """
+    path = F.col("_metadata.file_path")
+    return spark.read.text(paths, wholetext=True).select(
+        F.xxhash64(path).alias("doc_id"), path.alias("path"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"), F.col("value").alias("content"),
     )
 
 

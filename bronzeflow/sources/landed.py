@@ -35,16 +35,3 @@ def retail_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per raw online-retail CSV export file, content as bytes."""
     return _read(spark, folder, "retail_files", schemas.RETAIL_FILES)
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input has fewer partitions.
-
-    Whole documents are parsed row by row and cost far more CPU than
-    bytes; a small landing file is a single scan task.  A round-robin
-    repartition is added only in that case: a large input already has one
-    task per file split and is left alone.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
