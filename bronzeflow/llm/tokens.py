@@ -12,9 +12,9 @@ import pyarrow as pa
 from bronzeflow.llm.textbytes import byte_table, span_hashes, steps, text_bytes
 
 #: Bytes of text whose pieces are looked up together.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 #: Distinct pieces that a Python worker remembers; beyond them it starts anew.
-REMEMBERED = 3_000_000
+REMEMBERED = 1_500_000
 _GROUP = 50
 _LETTER = byte_table(bytes(range(65, 91)) + bytes(range(97, 123)))
 _VISIBLE = byte_table(bytes(range(33, 127)))
