@@ -149,7 +149,7 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         return pd.Series([_linked(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in zip(one, other)], dtype=bool)
 
     both = pairs.join(sets.select(F.col("id").alias("b"), F.col("grams").alias("b_grams")), "b").join(sets.select(F.col("id").alias("a"), F.col("grams").alias("a_grams")), "a")
-    return both.where(linked("a_grams", "b_grams")).select("a", "b")
+    return both.where(linked("a_grams", "b_grams")).select("a", "b").distinct()
 
 
 def _candidates(met: DataFrame, labels: DataFrame | None, pick: int | None) -> DataFrame:
@@ -203,7 +203,9 @@ def similar_groups(docs: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
 
     meeting = met.groupBy("gram").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     wanted = met.join(meeting, "gram", "left_semi").select(F.col("id").alias("doc_id")).distinct()
-    sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "id long, grams binary").distinct().checkpoint()
+    # Dealt out by id once, so that no round of comparisons moves all sets again.
+    sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "id long, grams binary")
+    sets = sets.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "id").checkpoint()
     copies = own.select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     labels = tested = links = None
     for pick in (0, 1, None):
