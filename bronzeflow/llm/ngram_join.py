@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bronzeflow.llm.textbytes import LOWER, byte_table, deal_out, mix, pack_columns, span_hashes, steps, text_bytes, unpack_columns, words
 from bronzeflow.operators.components import component_labels
@@ -130,23 +131,30 @@ def _needed(n: Column, m: Column) -> Column:
 def _linked(one: np.ndarray, other: np.ndarray) -> bool:
     need = -(-3 * (len(one) + len(other)) // 7)
     # Suffix filter: no range of hashes can share more than the smaller side has there.
-    spread = [np.bincount((s >> np.uint64(59)).astype(np.int64), minlength=32) for s in (one, other)]
+    spread = [np.bincount((s >> np.uint64(43)).astype(np.int64), minlength=32) for s in (one, other)]
     if np.minimum(*spread).sum() < need:
         return False
     shared = np.intersect1d(one, other, assume_unique=True).size
     return 100 * shared >= 75 * (len(one) + len(other) - shared)
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        grams = pa.array([s.tobytes() for s in ngram_sets(batch.column(1))], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column(0), grams], ["id", "grams"])
+@F.pandas_udf(T.BinaryType())
+def _packed_set(texts: pd.Series) -> pd.Series:
+    """The upper 48 bits of each n-gram's hash, in ascending order: enough to tell two documents' n-grams apart."""
+    sets = ngram_sets(pa.array(texts, pa.string()))
+    return pd.Series([(s >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes() for s in sets], dtype=object)
+
+
+def _unpacked_set(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return out.view(np.uint64)[:, 0]
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     @F.pandas_udf("boolean")
     def linked(one: pd.Series, other: pd.Series) -> pd.Series:
-        return pd.Series([_linked(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in zip(one, other)], dtype=bool)
+        return pd.Series([_linked(_unpacked_set(a), _unpacked_set(b)) for a, b in zip(one, other)], dtype=bool)
 
     both = pairs.join(sets.select(F.col("id").alias("b"), F.col("grams").alias("b_grams")), "b").join(sets.select(F.col("id").alias("a"), F.col("grams").alias("a_grams")), "a")
     return both.where(linked("a_grams", "b_grams")).select("a", "b").distinct()
@@ -204,8 +212,8 @@ def similar_groups(docs: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
     meeting = met.groupBy("gram").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     wanted = met.join(meeting, "gram", "left_semi").select(F.col("id").alias("doc_id")).distinct()
     # Dealt out by id once, so that no round of comparisons moves all sets again.
-    sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "id long, grams binary")
-    sets = sets.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "id").checkpoint()
+    dealt = docs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id").join(wanted, "doc_id", "left_semi")
+    sets = dealt.select(F.col("doc_id").alias("id"), _packed_set("text").alias("grams")).checkpoint()
     copies = own.select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     labels = tested = links = None
     for pick in (0, 1, None):
