@@ -56,9 +56,8 @@ def term_counts(column: pa.Array) -> np.ndarray:
             hashes = span_hashes(part, starts, ends)
             repeat = np.zeros(len(starts) + 1, np.int64)
             repeat[2:] = np.cumsum(hashes[1:] == hashes[:-1])
-            inner = np.maximum(cuts[1:] - 1, cuts[:-1])
             # A repeated word counts for all its characters.
-            out[first:last, _REPEAT] = 4 * (repeat[inner + 1] - repeat[np.minimum(cuts[:-1] + 1, len(starts))])
+            out[first:last, _REPEAT] = 4 * np.maximum(repeat[cuts[1:]] - repeat[np.minimum(cuts[:-1] + 1, len(starts))], 0)
     return out
 
 
