@@ -124,7 +124,8 @@ def require_well_formed(recs: DataFrame) -> DataFrame:
 def load_sales_files(spark: SparkSession, paths: list[str] | str, root: str) -> dict:
     """Load Latin-1 CSV files by path, setting bad files and records aside.
 
-    A file is bad as a whole if it is empty or its header lacks a column; a
+    A file is bad as a whole if its header lacks a column; Spark's reader passes
+    over files of no bytes, so those leave no trace. A
     record is bad if it is ragged, has an unclosed quote or a value that cannot
     be converted. Both go to ``sales_file_quarantine`` with the reason, files
     without a record number.

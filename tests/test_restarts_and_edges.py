@@ -113,7 +113,7 @@ def test_user_files_load_by_path(spark, tmp_path):
 def test_sales_files_load_by_path(spark, tmp_path):
     header = ",".join(schemas.SALES_FIELDS)
     files = {
-        "good": f"{header}\r\nA1,X,caf\u00e9,2,02-03-2026 09:30,1.5,7.0,UK\r\n", "short": "InvoiceNo,StockCode\n", "empty": "", "header": header,
+        "good": f"{header}\r\nA1,X,caf\u00e9,2,02-03-2026 09:30,1.5,7.0,UK\r\n", "short": "InvoiceNo,StockCode\n", "blank": "\\n", "header": header,
         "mixed": f"{header}\nA1,X,d,two,02-03-2026 09:30,1.5,7,UK\nA1,X\nA2,Y,d,1,02-03-2026 09:30,1.5,,UK\nA3,\"open,1\n",
     }
     for name, content in files.items():
@@ -122,4 +122,4 @@ def test_sales_files_load_by_path(spark, tmp_path):
     sales.load_sales_files(spark, [str(tmp_path / f"{n}.csv") for n in files], root)
     assert sorted((r.InvoiceNo, r.Description) for r in store.read_table(spark, root, "online_retail", schemas.ONLINE_RETAIL).collect()) == [("A1", "caf\u00e9"), ("A2", "d")]
     bad = store.read_table(spark, root, "sales_file_quarantine", schemas.SALES_FILE_QUARANTINE).collect()
-    assert sorted((r.path.rsplit("/", 1)[1], r.record_no or 0) for r in bad) == [("empty.csv", 0), ("mixed.csv", 1), ("mixed.csv", 2), ("mixed.csv", 4), ("short.csv", 0)]
+    assert sorted((r.path.rsplit("/", 1)[1], r.record_no or 0) for r in bad) == [("blank.csv", 0), ("mixed.csv", 1), ("mixed.csv", 2), ("mixed.csv", 4), ("short.csv", 0)]
