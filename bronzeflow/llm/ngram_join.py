@@ -6,7 +6,8 @@ few documents meet. The counts behind it come from all documents, but fit in a
 table of fixed size: n-grams that share a counter are ordered by their hash,
 which any order allows. Documents that meet are filtered by length, by the
 position of the n-gram and by how the rest is spread, and each pair is
-verified once.
+verified once. The spread is a short mark of each set, so the sets themselves
+are made and moved only for pairs that are very likely alike.
 
 Documents with equal sets are joined as one. As only components are asked
 for, documents that meet are first compared with one of them, and then only
@@ -35,6 +36,10 @@ NGRAM = 5
 COUNTERS = 1 << 20
 #: Text whose prefixes meet in one task.
 TASK_BYTES = 8 << 20
+#: Cells of a set's mark, which has one bit for each.
+CELLS = 1 << 10
+#: Bits that tell, in all tasks, which documents are to be verified.
+FLAGS = 1 << 23
 _BLOCK = 1 << 14
 _LETTERS = ~byte_table(b" \t\n\x0b\x0c\r")
 
@@ -59,6 +64,11 @@ def ngram_sets(column: pa.Array, size: int = NGRAM) -> Iterator[np.ndarray]:
                 yield np.unique(mix(grams[a : max(a, b - size + 1)]))
 
 
+def _mark(own: np.ndarray) -> bytes:
+    """Whether each cell holds an odd number of hashes. Two marks differ in no more bits than their sets in n-grams."""
+    return np.packbits(np.bincount((own >> np.uint64(54)).astype(np.int64), minlength=CELLS) & 1).tobytes()
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each document, then the n-gram counts of the task in blocks."""
     counts = np.zeros(COUNTERS, np.uint32)
@@ -66,15 +76,16 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for own in ngram_sets(batch.column(1)):
             np.add.at(counts, (own & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
-            rows.append((len(own), int(own.sum().view(np.int64)), int(mix(own).sum().view(np.int64))))
+            rows.append((len(own), int(own.sum().view(np.int64)), int(mix(own).sum().view(np.int64)), _mark(own)))
         yield _description(batch.column(0), rows, [None] * len(rows), [None] * len(rows))
     blocks = [zlib.compress(counts[a : a + _BLOCK].tobytes(), 1) for a in range(0, COUNTERS, _BLOCK)] if counts.any() else []
-    yield _description(pa.nulls(len(blocks), pa.int64()), [(None, None, None)] * len(blocks), list(range(len(blocks))), blocks)
+    yield _description(pa.nulls(len(blocks), pa.int64()), [(None,) * 4] * len(blocks), list(range(len(blocks))), blocks)
 
 
 def _description(ids: pa.Array, rows: list[tuple], block: list, counts: list) -> pa.RecordBatch:
-    columns = [ids, *[pa.array([r[i] for r in rows], pa.int64()) for i in range(3)], pa.array(block, pa.int32()), pa.array(counts, pa.binary())]
-    return pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "key1", "key2", "block", "counts"])
+    numbers = [pa.array([r[i] for r in rows], pa.int64()) for i in range(3)]
+    columns = [ids, *numbers, pa.array([r[3] for r in rows], pa.binary()), pa.array(block, pa.int32()), pa.array(counts, pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "key1", "key2", "mark", "block", "counts"])
 
 
 def _sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,11 +140,6 @@ def _needed(n: Column, m: Column) -> Column:
 
 
 def _linked(one: np.ndarray, other: np.ndarray) -> bool:
-    need = -(-3 * (len(one) + len(other)) // 7)
-    # Suffix filter: no range of hashes can share more than the smaller side has there.
-    spread = [np.bincount((s >> np.uint64(43)).astype(np.int64), minlength=32) for s in (one, other)]
-    if np.minimum(*spread).sum() < need:
-        return False
     shared = np.intersect1d(one, other, assume_unique=True).size
     return 100 * shared >= 75 * (len(one) + len(other) - shared)
 
@@ -151,13 +157,55 @@ def _unpacked_set(packed: bytes) -> np.ndarray:
     return out.view(np.uint64)[:, 0]
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+@F.pandas_udf(T.BooleanType())
+def _may_link(one: pd.Series, other: pd.Series, total: pd.Series) -> pd.Series:
+    """Suffix filter: linked sets differ in a seventh of their n-grams at most, and so do their marks."""
+    bits = [np.frombuffer(b"".join(marks), np.uint64).reshape(len(marks), -1) for marks in (one, other)]
+    return pd.Series(7 * np.bitwise_count(bits[0] ^ bits[1]).sum(axis=1, dtype=np.int64) <= total.to_numpy())
+
+
+def _beside(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """``pairs`` with the values of both documents as ``x`` and ``y``."""
+    value = F.struct(*[c for c in values.columns if c != "id"])
+    return pairs.join(values.select(F.col("id").alias("b"), value.alias("y")), "b").join(values.select(F.col("id").alias("a"), value.alias("x")), "a")
+
+
+def _place(doc_id: str) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(FLAGS)) + 1
+
+
+def _sets_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The n-gram sets of the documents in ``pairs``, and of a few that share a flag with one."""
+    places = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(_place("id").alias("place"))
+    blocks = places.groupBy(F.bitmap_bucket_number("place").alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    flags = np.zeros((FLAGS >> 15, 1 << 12), np.uint8)
+    for row in blocks.collect():  # FLAGS bits in all
+        flags[row.block - 1] = np.frombuffer(row.bits, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(flags.reshape(-1))
+
+    @F.pandas_udf("boolean")
+    def flagged(place: pd.Series) -> pd.Series:
+        at = place.to_numpy() - 1
+        return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    sets = docs.where(F.col("doc_id").isNotNull() & flagged(_place("doc_id"))).select(F.col("doc_id").alias("id"), _packed_set("text").alias("grams"))
+    return _dealt_by_id(sets)
+
+
+def _dealt_by_id(values: DataFrame) -> DataFrame:
+    """Written once in the order that joins by id need, so that these do not move it again."""
+    return values.repartition(int(values.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id").checkpoint()
+
+
+def _verified(pairs: DataFrame, marks: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs whose documents are linked."""
+
     @F.pandas_udf("boolean")
     def linked(one: pd.Series, other: pd.Series) -> pd.Series:
         return pd.Series([_linked(_unpacked_set(a), _unpacked_set(b)) for a, b in zip(one, other)], dtype=bool)
 
-    both = pairs.join(sets.select(F.col("id").alias("b"), F.col("grams").alias("b_grams")), "b").join(sets.select(F.col("id").alias("a"), F.col("grams").alias("a_grams")), "a")
-    return both.where(linked("a_grams", "b_grams")).select("a", "b").distinct()
+    near = _beside(pairs, marks).where(_may_link("x.mark", "y.mark", F.col("x.n") + F.col("y.n"))).select("a", "b").distinct().checkpoint()
+    return _beside(near, _sets_of(docs, near)).where(linked("x.grams", "y.grams")).select("a", "b").distinct()
 
 
 def _candidates(met: DataFrame, labels: DataFrame | None, pick: int | None) -> DataFrame:
@@ -193,7 +241,7 @@ def similar_groups(docs: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
     spark = docs.sparkSession
     checkpoint_root(spark)
     docs = docs.select("doc_id", "text")
-    described = docs.mapInArrow(_describe, "doc_id long, n long, key1 long, key2 long, block int, counts binary").checkpoint()
+    described = docs.mapInArrow(_describe, "doc_id long, n long, key1 long, key2 long, mark binary, block int, counts binary").checkpoint()
     rows = described.where("block IS NULL").select("doc_id", "n", "key1", "key2")
     sums = described.where("block IS NOT NULL").select("block", "counts").repartition("block").mapInArrow(_sum_blocks, "block int, counts binary")
     common = np.zeros(COUNTERS, np.uint8)
@@ -209,17 +257,13 @@ def similar_groups(docs: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
     own = known.join(equal, ["key1", "key2", "n"]).select("doc_id", "n", "id").distinct()
     met = met.join(own, ["doc_id", "n"]).select("gram", "id", "n", "place").distinct().checkpoint()
 
-    meeting = met.groupBy("gram").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    wanted = met.join(meeting, "gram", "left_semi").select(F.col("id").alias("doc_id")).distinct()
-    # Dealt out by id once, so that no round of comparisons moves all sets again.
-    dealt = docs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id").join(wanted, "doc_id", "left_semi")
-    sets = dealt.select(F.col("doc_id").alias("id"), _packed_set("text").alias("grams")).checkpoint()
+    marks = _dealt_by_id(described.where("n > 0 AND doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), "n", "mark"))
     copies = own.select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     labels = tested = links = None
     for pick in (0, 1, None):
         pairs = _candidates(met, labels, pick)
         pairs = (pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")).checkpoint()
-        found = _verified(pairs, sets).checkpoint()
+        found = _verified(pairs, marks, docs).checkpoint()
         links = found if links is None else links.union(found)
         tested = pairs if tested is None else tested.union(pairs)
         if pick is not None:
