@@ -125,6 +125,7 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     packed = [unpack_columns(p) for batch in batches for p in batch.column(1).to_pylist()]
     if packed:
         grams, docs, totals, places = (np.concatenate(c) for c in zip(*packed))
+        del packed
         order = np.argsort(grams, kind="stable")
         same = grams[order][1:] == grams[order][:-1]
         order = order[np.append(same, False) | np.insert(same, 0, False)]
@@ -144,11 +145,13 @@ def _linked(one: np.ndarray, other: np.ndarray) -> bool:
     return 100 * shared >= 75 * (len(one) + len(other) - shared)
 
 
-@F.pandas_udf(T.BinaryType())
-def _packed_set(texts: pd.Series) -> pd.Series:
-    """The upper 48 bits of each n-gram's hash, in ascending order: enough to tell two documents' n-grams apart."""
-    sets = ngram_sets(pa.array(texts, pa.string()))
-    return pd.Series([(s >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes() for s in sets], dtype=object)
+def _packed_sets(batches: Iterator[pa.RecordBatch], flags: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The sets of documents whose place is flagged: the upper 48 bits of each hash, enough to tell two documents' n-grams apart."""
+    for batch in batches:
+        at = batch.column(1).to_numpy() - 1
+        some = batch.filter(pa.array((flags.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)))
+        sets = [(s >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes() for s in ngram_sets(some.column(2))]
+        yield pa.RecordBatch.from_arrays([some.column(0), pa.array(sets, pa.binary())], ["id", "grams"])
 
 
 def _unpacked_set(packed: bytes) -> np.ndarray:
@@ -183,12 +186,8 @@ def _sets_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
         flags[row.block - 1] = np.frombuffer(row.bits, np.uint8)
     shared = docs.sparkSession.sparkContext.broadcast(flags.reshape(-1))
 
-    @F.pandas_udf("boolean")
-    def flagged(place: pd.Series) -> pd.Series:
-        at = place.to_numpy() - 1
-        return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
-
-    sets = docs.where(F.col("doc_id").isNotNull() & flagged(_place("doc_id"))).select(F.col("doc_id").alias("id"), _packed_set("text").alias("grams"))
+    known = docs.where("doc_id IS NOT NULL").select("doc_id", _place("doc_id"), "text")
+    sets = known.mapInArrow(lambda batches: _packed_sets(batches, shared), "id long, grams binary")
     return _dealt_by_id(sets)
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that one vectorised step handles; longer values form a step of their own.
-STEP_BYTES = 2 << 20
+STEP_BYTES = 1 << 20
 _FACTOR = 0x9E3779B97F4A7C15 | 1
 
 
@@ -57,7 +57,20 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span ``data[start:end]``, the same wherever the span stands."""
+    """A 64-bit hash of each span ``data[start:end]``, the same wherever the span stands. ``starts`` ascends."""
+    if len(data) > STEP_BYTES and len(starts) > 1:
+        # Long texts go in windows, so that what is kept beside them does not grow with their length.
+        edges = np.searchsorted(starts, np.arange(0, len(data) + STEP_BYTES // 2, STEP_BYTES // 2)).tolist()
+        out = np.empty(len(starts), np.uint64)
+        for a, b in zip(edges, edges[1:]):
+            if a < b:
+                base = starts[a]
+                out[a:b] = _span_hashes(data[base : ends[a:b].max()], starts[a:b] - base, ends[a:b] - base)
+        return out
+    return _span_hashes(data, starts, ends)
+
+
+def _span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     size = STEP_BYTES
     while size < len(data):
         size *= 2
