@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bronzeflow.llm.textbytes import deal_out, mix, pack_columns, span_hashes, steps, text_bytes, unpack_columns
+from bronzeflow.llm.textbytes import STEP_BYTES, deal_out, mix, pack_columns, span_hashes, steps, text_bytes, unpack_columns
 from bronzeflow.session import checkpoint_root
 
 LENGTH = 50
@@ -28,6 +28,8 @@ LENGTH = 50
 PIECE = 24
 #: Text in one task.
 TASK_BYTES = 8 << 20
+#: Text that a task looks through at once.
+BATCH_BYTES = 8 << 20
 _NONE = np.uint64(2**64 - 1)
 _PACKED = "part int, packed binary"
 
@@ -55,11 +57,15 @@ class SuffixLevels:
 
     def earliest(self, keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
         """The smallest document that holds each key, ``docs`` if none is smaller."""
+        order = np.argsort(keys)  # neighbouring keys are found in neighbouring memory
+        keys, least = keys[order], docs[order]
         for known, owners in self.levels:
             if len(known):
                 at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-                docs = np.where(known[at] == keys, np.minimum(docs, owners[at]), docs)
-        return docs
+                least = np.where(known[at] == keys, np.minimum(least, owners[at]), least)
+        found = np.empty_like(docs)
+        found[order] = least
+        return found
 
 
 def _sliding(values: np.ndarray, width: int) -> np.ndarray:
@@ -131,14 +137,34 @@ def _shared(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Record
     yield _rows([(p, pack_columns(rows[at], *_short(keys[at]))) for p, at in deal_out(rows.astype(np.uint64) << np.uint64(32), parts)])
 
 
+def _bundles(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """The texts of each range of rows, compressed together."""
+    for batch in batches:
+        dealt = []
+        for part, at in deal_out(batch.column(1).to_numpy().view(np.uint64), parts):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_batch(batch.take(pa.array(at)))
+            dealt.append((part, sink.getvalue().to_pybytes()))
+        yield _rows(dealt)
+
+
 def _texts(batches: Iterator[pa.RecordBatch], held: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """The batches of texts, after what was packed for them has gone to ``held``."""
+    """``doc_id, row, text`` in larger batches, after what was packed for them has gone to ``held``."""
+    waiting: list[pa.RecordBatch] = []
+    size = 0
     for batch in batches:
-        packed = batch.column(1)
-        count = len(packed) - packed.null_count
-        held.extend(unpack_columns(p) for p in packed[:count].to_pylist())
-        if count < len(packed):
-            yield batch.slice(count)
+        for packed, is_text in zip(batch.column(1), batch.column(2).to_pylist()):
+            if not is_text:
+                held.append(unpack_columns(packed.as_py()))
+                continue
+            waiting.extend(pa.ipc.open_stream(packed.as_buffer()))
+            size += waiting[-1].nbytes
+            if size >= BATCH_BYTES:
+                yield pa.concat_batches(waiting)
+                waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def _contexts(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
@@ -149,23 +175,25 @@ def _contexts(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Reco
         if wanted is None:
             columns = [np.concatenate(c) for c in zip(*held)] or [np.empty(0, t) for t in (np.uint32, np.uint32, np.uint16)]
             wanted = np.unique(_pair(columns[0], columns[2].astype(np.uint64) << np.uint64(32) | columns[1]))
-        docs, rows = batch.column(2).fill_null(0).to_numpy(), batch.column(3).to_numpy()
-        data, offsets = text_bytes(batch.column(4))
+        docs, rows = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        data, offsets = text_bytes(batch.column(2))
+        found = []
         for first, last in steps(offsets):
-            part, edges = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
-            starts, ends, anchors = anchor_runs(part, edges)
-            owner = np.searchsorted(edges, starts, side="right") - 1
-            pairs = _pair(_row_mark(rows[first + owner]), anchors & np.uint64(2**48 - 1))
+            edges = offsets[first : last + 1] - offsets[first]
+            starts, ends, anchors = anchor_runs(data[offsets[first] : offsets[last]], edges)
+            owner = np.searchsorted(edges, starts, side="right") - 1 + first
+            pairs = _pair(_row_mark(rows[owner]), anchors & np.uint64(2**48 - 1))
             at = np.minimum(np.searchsorted(wanted, pairs), len(wanted) - 1)
             some = np.flatnonzero(wanted[at] == pairs) if len(wanted) else np.empty(0, np.int64)
-            if not len(some):
-                continue
-            starts, ends, owner = starts[some], ends[some] + LENGTH - 1, owner[some]
-            raw, out = part.tobytes(), []
-            for p, own in deal_out(mix(anchors[some]), parts):
-                head = pack_columns(docs[first + owner[own]], rows[first + owner[own]], (starts - edges[owner])[own].astype(np.uint32), (ends - starts)[own].astype(np.uint32))
-                out.append((p, b"%d\n" % len(head) + head + b"".join([raw[a:b] for a, b in zip(starts[own].tolist(), ends[own].tolist())])))
-            yield _rows(out)
+            found.append((starts[some] + offsets[first], ends[some] + offsets[first] + LENGTH - 1, anchors[some], owner[some]))
+        starts, ends, anchors, owner = (np.concatenate(c) for c in zip(*found))
+        raw, out = data.tobytes(), []
+        for p, own in deal_out(mix(anchors), parts):
+            a, b, of = starts[own], ends[own], owner[own]
+            head = pack_columns(docs[of], rows[of], (a - offsets[of]).astype(np.uint32), (b - a).astype(np.uint32))
+            whole = b"%d\n" % len(head) + head + b"".join([raw[i:j] for i, j in zip(a.tolist(), b.tolist())])
+            out.append((p, b"%d\n" % len(whole) + pa.compress(whole, "zstd", asbytes=True)))
+        yield _rows(out)
 
 
 def _pair(rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -177,36 +205,47 @@ def _row_mark(rows: np.ndarray) -> np.ndarray:
     return (rows.view(np.uint64) >> np.uint64(32)).astype(np.uint32)
 
 
-def _suffixes(packed: bytes) -> Iterator[tuple[np.ndarray, ...]]:
+def _runs(packed: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Documents, rows, starts, lengths and bytes of packed text runs, many at a time."""
+    waiting, size = [], 0
+    for one in packed:
+        length, body = one.split(b"\n", 1)
+        head, rest = pa.decompress(body, int(length), "zstd", asbytes=True).split(b"\n", 1)
+        waiting.append((*unpack_columns(rest[: int(head)]), np.frombuffer(rest, np.uint8, offset=int(head))))
+        size += len(rest)
+        if size >= STEP_BYTES:
+            yield tuple(np.concatenate(c) for c in zip(*waiting))
+            waiting, size = [], 0
+    if waiting:
+        yield tuple(np.concatenate(c) for c in zip(*waiting))
+
+
+def _suffixes(packed: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
     """Keys of all suffixes of packed text that are long enough, with their documents, rows, places and text runs."""
-    size, rest = packed.split(b"\n", 1)
-    docs, rows, starts, lengths = unpack_columns(rest[: int(size)])
-    data = np.frombuffer(rest, np.uint8, offset=int(size))
-    offsets = np.concatenate([[0], np.cumsum(lengths.astype(np.int64))])
-    for first, last in steps(offsets):
-        counts = np.diff(offsets[first : last + 1]) - LENGTH + 1
-        run = np.repeat(np.arange(first, last), counts)
-        inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        at = offsets[run] - offsets[first] + inner
-        yield span_hashes(data[offsets[first] : offsets[last]], at, at + LENGTH), docs[run], rows[run], starts[run] + inner, run
+    for docs, rows, starts, lengths, data in _runs(packed):
+        offsets = np.concatenate([[0], np.cumsum(lengths.astype(np.int64))])
+        for first, last in steps(offsets):
+            counts = np.diff(offsets[first : last + 1]) - LENGTH + 1
+            run = np.repeat(np.arange(first, last), counts)
+            inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            at = offsets[run] - offsets[first] + inner
+            yield span_hashes(data[offsets[first] : offsets[last]], at, at + LENGTH), docs[run], rows[run], starts[run] + inner, run
 
 
 def _repeats(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """Passages that an earlier document holds, packed by range of rows."""
     packed, levels = [p for batch in batches for p in batch.column(1).to_pylist()], SuffixLevels()
-    for one in packed:
-        for keys, docs, *_ in _suffixes(one):
-            levels.add(keys, docs)
-    for one in packed:
-        for keys, docs, rows, places, run in _suffixes(one):
-            repeat = np.flatnonzero(levels.earliest(keys, docs) < docs)
-            if not len(repeat):
-                continue
-            new = np.append(True, (np.diff(repeat) > 1) | (run[repeat][1:] != run[repeat][:-1]))
-            starts = repeat[new]
-            ends = repeat[np.append(new[1:], True)]
-            rows, a, b = rows[starts], places[starts].astype(np.uint32), (places[ends] + LENGTH).astype(np.uint32)
-            yield _rows([(p, pack_columns(rows[at], a[at], b[at])) for p, at in deal_out(rows.view(np.uint64), parts)])
+    for keys, docs, *_ in _suffixes(packed):
+        levels.add(keys, docs)
+    for keys, docs, rows, places, run in _suffixes(packed):
+        repeat = np.flatnonzero(levels.earliest(keys, docs) < docs)
+        if not len(repeat):
+            continue
+        new = np.append(True, (np.diff(repeat) > 1) | (run[repeat][1:] != run[repeat][:-1]))
+        starts = repeat[new]
+        ends = repeat[np.append(new[1:], True)]
+        rows, a, b = rows[starts], places[starts].astype(np.uint32), (places[ends] + LENGTH).astype(np.uint32)
+        yield _rows([(p, pack_columns(rows[at], a[at], b[at])) for p, at in deal_out(rows.view(np.uint64), parts)])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,8 +257,8 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows, starts, ends = [np.concatenate(c) for c in zip(*held)] or [np.empty(0, np.int64)] * 3
             order = np.argsort(rows, kind="stable")
             rows, starts, ends = rows[order], starts[order].astype(np.int64), ends[order].astype(np.int64)
-        data, offsets = text_bytes(batch.column(4))
-        own = batch.column(3).to_numpy()
+        data, offsets = text_bytes(batch.column(2))
+        own = batch.column(1).to_numpy()
         first, last = np.searchsorted(rows, own), np.searchsorted(rows, own, side="right")
         counts = last - first
         some = np.repeat(first - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
@@ -236,17 +275,16 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = data[~gone]
         cuts = pa.array(offsets - removed, pa.int64())
         yield pa.RecordBatch.from_arrays([
-            batch.column(2), pa.array(np.diff(offsets)), pa.array(np.diff(removed)), pa.array(np.diff(spans)),
+            batch.column(0), pa.array(np.diff(offsets)), pa.array(np.diff(removed)), pa.array(np.diff(spans)),
             pa.Array.from_buffers(pa.large_binary(), len(own), [None, cuts.buffers()[1], pa.py_buffer(kept.tobytes())]).cast(pa.binary()),
         ], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def _beside_texts(packed: DataFrame, docs: DataFrame, parts: int) -> DataFrame:
     """Texts dealt out by row together with what was packed for them, which comes first."""
-    part = F.shiftright(F.shiftrightunsigned("row", 32) * F.lit(parts), 32).cast("int")
-    texts = docs.select(part.alias("part"), F.lit(None).cast("binary").alias("packed"), "doc_id", "row", "text")
-    none = packed.select("part", "packed", F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("long").alias("row"), F.lit(None).cast("string").alias("text"))
-    return none.union(texts).repartition(parts, "part").sortWithinPartitions(F.col("packed").isNull())
+    texts = docs.select("doc_id", "row", "text").mapInArrow(lambda batches: _bundles(batches, parts), _PACKED)
+    both = packed.withColumn("is_text", F.lit(False)).union(texts.withColumn("is_text", F.lit(True)))
+    return both.repartition(parts, "part").sortWithinPartitions("is_text")
 
 
 def remove_repeated_passages(docs: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
