@@ -30,7 +30,8 @@ PIECE = 24
 TASK_BYTES = 8 << 20
 #: Text that a task looks through at once.
 BATCH_BYTES = 8 << 20
-_NONE = np.uint64(2**64 - 1)
+#: Compression of texts on their way between tasks.
+LEVEL = 9
 _PACKED = "part int, packed binary"
 
 
@@ -143,7 +144,7 @@ def _bundles(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Recor
         dealt = []
         for part, at in deal_out(batch.column(1).to_numpy().view(np.uint64), parts):
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", LEVEL))) as out:
                 out.write_batch(batch.take(pa.array(at)))
             dealt.append((part, sink.getvalue().to_pybytes()))
         yield _rows(dealt)
@@ -192,7 +193,7 @@ def _contexts(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Reco
             a, b, of = starts[own], ends[own], owner[own]
             head = pack_columns(docs[of], rows[of], (a - offsets[of]).astype(np.uint32), (b - a).astype(np.uint32))
             whole = b"%d\n" % len(head) + head + b"".join([raw[i:j] for i, j in zip(a.tolist(), b.tolist())])
-            out.append((p, b"%d\n" % len(whole) + pa.compress(whole, "zstd", asbytes=True)))
+            out.append((p, b"%d\n" % len(whole) + pa.Codec("zstd", LEVEL).compress(whole, asbytes=True)))
         yield _rows(out)
 
 
@@ -244,8 +245,8 @@ def _repeats(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Recor
         new = np.append(True, (np.diff(repeat) > 1) | (run[repeat][1:] != run[repeat][:-1]))
         starts = repeat[new]
         ends = repeat[np.append(new[1:], True)]
-        rows, a, b = rows[starts], places[starts].astype(np.uint32), (places[ends] + LENGTH).astype(np.uint32)
-        yield _rows([(p, pack_columns(rows[at], a[at], b[at])) for p, at in deal_out(rows.view(np.uint64), parts)])
+        rows, a, size = rows[starts], places[starts].astype(np.uint32), (places[ends] - places[starts] + LENGTH).astype(np.uint32)
+        yield _rows([(p, pack_columns(rows[at], a[at], size[at])) for p, at in deal_out(rows.view(np.uint64), parts)])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,9 +255,10 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = None
     for batch in _texts(batches, held):
         if rows is None:
-            rows, starts, ends = [np.concatenate(c) for c in zip(*held)] or [np.empty(0, np.int64)] * 3
+            rows, starts, sizes = [np.concatenate(c) for c in zip(*held)] or [np.empty(0, np.int64)] * 3
             order = np.argsort(rows, kind="stable")
-            rows, starts, ends = rows[order], starts[order].astype(np.int64), ends[order].astype(np.int64)
+            rows, starts = rows[order], starts[order].astype(np.int64)
+            ends = starts + sizes[order]
         data, offsets = text_bytes(batch.column(2))
         own = batch.column(1).to_numpy()
         first, last = np.searchsorted(rows, own), np.searchsorted(rows, own, side="right")
