@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bronzeflow.llm import decontaminate, line_dedup, ngram_join, packing, quality_knn, secret_scan, suffix_dedup, syncmers, token_shards, url_rules
+from bronzeflow.llm import (
+    decontaminate, lexical_search, line_dedup, ngram_join, packing, quality_knn, repetition, secret_scan, suffix_dedup, syncmers, token_shards, url_rules,
+    whitening,
+)
 from bronzeflow.session import scratch_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -97,3 +100,27 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how much of it repeats passages of earlier documents, and what is left."""
     cut = suffix_dedup.remove_repeated_passages(_documents(spark, folder))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return lexical_search.search_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first components of each embedding, one a row, with how much of the variance each explains."""
+    embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")
+    model = whitening.fit_whitening(embeddings)
+    rows = whitening.whiten_embeddings(embeddings, model).select("vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("axis", "whitened"))
+    explained = F.array(*[F.lit(x) for x in model.explained.tolist()]).cast("array<double>")
+    return rows.select(
+        "vec_id", (F.col("axis") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("axis")).alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def repetitive_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats itself, and whether it may be kept."""
+    r = "repetition"
+    judged = repetition.judge_repetition(_documents(spark, folder).select("doc_id", "text"))
+    return judged.select("doc_id", *[f"{r}.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")])
