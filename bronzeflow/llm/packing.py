@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from bronzeflow.llm.ordered import in_id_order
-from bronzeflow.llm.tokens import encoder
+from bronzeflow.llm.tokens import TextEncoder, encoder
 
 WINDOW = 2048
 #: What a cut costs, in tokens of padding.
@@ -80,10 +80,9 @@ class _Document:
     done: int = 0  # tokens that earlier sequences hold
 
 
-def _pack(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, window: int) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], encode: TextEncoder, end_id: int, window: int) -> Iterator[pa.RecordBatch]:
     from pyspark import TaskContext
 
-    encode = encoder(tokenizer)
     closes = np.array([name[-1:] in ".!?Ċ" and name != "" for name in encode.names] + [True] * 2)
     sequence = TaskContext.get().partitionId() << 32
     waiting: list[_Document] = []
@@ -139,4 +138,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int
     ``sequence_id``; and ``offset``, the piece's place in that sequence. Every
     token lies in exactly one piece. Readers pad a sequence to ``window``.
     """
-    return in_id_order(docs, task_bytes).mapInArrow(lambda batches: _pack(batches, tokenizer, end_id, window), PIECES)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with encoder(tokenizer) as encode:
+            yield from _pack(batches, encode, end_id, window)
+
+    return in_id_order(docs, task_bytes).mapInArrow(pack, PIECES)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from bronzeflow.llm.ordered import in_id_order
 from bronzeflow.llm.textbytes import mix
-from bronzeflow.llm.tokens import encoder
+from bronzeflow.llm.tokens import TextEncoder, encoder
 
 #: Ids in one shard, unless a single document has more.
 SHARD_TOKENS = 2 << 20
@@ -102,10 +102,9 @@ def _shard(part: int, number: int, before: int, docs: list[tuple[int | None, int
     return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row.values(), kinds)], list(row))
 
 
-def _write(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, shard_tokens: int) -> Iterator[pa.RecordBatch]:
+def _write(batches: Iterator[pa.RecordBatch], encode: TextEncoder, end_id: int, shard_tokens: int) -> Iterator[pa.RecordBatch]:
     from pyspark import TaskContext
 
-    encode = encoder(tokenizer)
     width = 2 if max(len(encode.names), end_id + 1) <= 1 << 16 else 4
     part = TaskContext.get().partitionId()
     docs, held, before, number, last, copy = [], 0, 0, 0, None, 0
@@ -130,8 +129,12 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     Each document's ids end with ``end_id``; NULL and empty texts have that id
     alone. Rows that share an id are all kept, in the order of their text.
     """
-    shards = in_id_order(docs, task_bytes).mapInArrow(lambda batches: _write(batches, tokenizer, end_id, shard_tokens), SHARDS)
-    shards.write.option("compression", "zstd").parquet(path)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with encoder(tokenizer) as encode:
+            yield from _write(batches, encode, end_id, shard_tokens)
+
+    in_id_order(docs, task_bytes).mapInArrow(write, SHARDS).write.option("compression", "zstd").parquet(path)
 
 
 def _documents(batches: Iterator[pa.RecordBatch], parts: dict[int, int], wanted: frozenset[int] | None) -> Iterator[pa.RecordBatch]:

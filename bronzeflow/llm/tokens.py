@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import os
-from functools import lru_cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from bronzeflow.llm.textbytes import byte_table, span_hashes, steps, text_bytes
 
 #: Bytes of text whose pieces are looked up together.
 BATCH_BYTES = 4 << 20
-#: Distinct pieces that a Python worker remembers; beyond them it starts anew.
-REMEMBERED = 1_500_000
+#: Bytes of distinct pieces that a task remembers; beyond them it starts anew.
+REMEMBERED_BYTES = 48 << 20
 _GROUP = 50
 _LETTER = byte_table(bytes(range(65, 91)) + bytes(range(97, 123)))
 _VISIBLE = byte_table(bytes(range(33, 127)))
@@ -28,7 +31,8 @@ class TextEncoder:
     space between visible characters, and between a letter and a mark other
     than the apostrophe. Texts are cut there, each distinct piece is encoded
     once, and the ids are put together again. Only ASCII characters count at
-    a cut, so that no other white space or letter can change its meaning.
+    a cut, so that no other white space or letter can change its meaning. Texts
+    that spell out a special token go to the tokenizer whole.
     """
 
     def __init__(self, path: str):
@@ -36,13 +40,14 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.names = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
         # In a byte-level vocabulary each character of a token's name stands for one byte.
         self.lengths = np.array([len(x) for x in self.names], np.int64)
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Free the memory of all remembered pieces."""
         self.known = np.empty(0, np.uint64)
         self.at = self.size = np.empty(0, np.int64)
         self.pool, self.used = np.empty(1 << 20, np.uint32), 0
@@ -80,6 +85,17 @@ class TextEncoder:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all values in a row, and the n + 1 offsets that part them. Nulls and empty texts have none."""
+        spelled = pc.fill_null(reduce(pc.or_, [pc.match_substring(column, token) for token in self.special], pa.scalar(False)), False)
+        if not self.special or not pc.any(spelled).as_py():
+            return self._encode_cut(column)
+        ids, offsets = self._encode_cut(pc.if_else(spelled, None, column))
+        rows = np.flatnonzero(np.array(spelled))
+        whole = [self._ids([text]) for text in column.take(pa.array(rows)).to_pylist()]
+        sizes = np.zeros(len(offsets), np.int64)
+        sizes[rows + 1] = [len(x) for x in whole]
+        return np.insert(ids, np.repeat(offsets[rows], sizes[rows + 1]), np.concatenate(whole)), offsets + np.cumsum(sizes)
+
+    def _encode_cut(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = text_bytes(column)
         ids, counts = [np.empty(0, np.uint32)], [np.zeros(1, np.int64)]
         for first, last in steps(offsets, BATCH_BYTES):
@@ -109,8 +125,8 @@ class TextEncoder:
         which, distinct = pd.factorize(hashes)
         example = np.empty(len(distinct), np.int64)
         example[which[::-1]] = np.arange(len(which) - 1, -1, -1)
-        if len(self.known) + len(distinct) > REMEMBERED:
-            self._forget()
+        if 24 * (len(self.known) + len(distinct)) + 4 * self.used > REMEMBERED_BYTES:
+            self.forget()
         place = np.searchsorted(self.known, distinct)
         new = np.ones(len(distinct), bool)
         inside = place < len(self.known)
@@ -129,7 +145,16 @@ class TextEncoder:
         return out, np.diff(total[np.searchsorted(starts, offsets)])
 
 
-@lru_cache(maxsize=2)
-def encoder(path: str) -> TextEncoder:
-    """The encoder of a tokenizer file, loaded once in each Python worker."""
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
+
+
+@contextmanager
+def encoder(path: str) -> Iterator[TextEncoder]:
+    """The encoder of a tokenizer file, loaded once in each Python worker. What it remembers is freed at the end."""
+    own = _encoder(path)
+    try:
+        yield own
+    finally:
+        own.forget()

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from bronzeflow.llm import decontaminate, line_dedup, ngram_join, packing, queries, secret_scan, suffix_dedup, syncmers, token_shards, url_rules
 from tests.llm.cases import PASSAGE, TEXTS, documents
+from tokenizers import Tokenizer
 
 
 def bag(rows):
@@ -104,7 +105,7 @@ def test_secrets(spark, texts, tmp_path):
 
 
 def direct_ids(texts):
-    encode = token_shards.encoder(queries.tokenizer_path()).tokenizer
+    encode = Tokenizer.from_file(queries.tokenizer_path())
     return [encode.encode(t or "", add_special_tokens=False).ids for _, t in texts]
 
 
