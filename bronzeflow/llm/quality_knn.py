@@ -14,12 +14,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bronzeflow.llm.textbytes import byte_table, span_hashes, steps, text_bytes, words
+from bronzeflow.llm.textbytes import byte_table, release_memory, span_hashes, steps, text_bytes, words
 
 #: Labelled documents that the model keeps: those with the smallest hashed ids.
 MAX_LABELLED = 4096
@@ -132,8 +131,10 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``docs`` with ``score``, from 0 to 1. Empty and NULL texts get the share of label 1 among all labels."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.score(term_counts(pa.array(texts, pa.string()))))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        scores = [shared.value.score(term_counts(texts.slice(at, _BLOCK))) for at in range(0, len(texts), _BLOCK)]
+        release_memory()
+        return pa.array(np.concatenate([np.empty(0), *scores]))
 
     return docs.withColumn("score", score("text"))

@@ -12,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from bronzeflow.llm.textbytes import byte_table, span_hashes, steps, text_bytes
+from bronzeflow.llm.textbytes import byte_table, release_memory, span_hashes, steps, text_bytes
 
 #: Bytes of text whose pieces are looked up together.
 BATCH_BYTES = 4 << 20
@@ -158,3 +158,4 @@ def encoder(path: str) -> Iterator[TextEncoder]:
         yield own
     finally:
         own.forget()
+        release_memory()
