@@ -182,15 +182,38 @@ def merge_carts(spark: SparkSession, root: str, responses: DataFrame) -> None:
     silver.merge(spark, root, "silver_carts", SILVER_CARTS, rows, ["id"], ["requested_at", "response_id", "pos"])
 
 
-def silver_cart_products(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of the current silver carts."""
-    return carts.cart_products_of(silver.current(spark, root, "silver_carts", SILVER_CARTS))
+def merged_carts(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver carts with their lines, after merging every valid response of a folder into a new table."""
+    root = scratch_dir(spark, "silver")
+    merge_carts(spark, root, landed.cart_responses(spark, folder))
+    return silver.current(spark, root, "silver_carts", SILVER_CARTS)
+
+
+def silver_cart_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of each cart's latest valid version."""
+    return carts.cart_products_of(merged_carts(spark, folder))
 
 
 def merge_carts_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every valid response into silver carts; returns the merged carts."""
-    root = scratch_dir(spark, "silver")
-    merge_carts(spark, root, landed.cart_responses(spark, folder))
-    return silver.current(spark, root, "silver_carts", SILVER_CARTS).select(
-        *carts.CART_HEADER, "response_id", "requested_at"
+    return merged_carts(spark, folder).select(*carts.CART_HEADER, "response_id", "requested_at")
+
+
+def with_owner_as_of(silver_carts: DataFrame, history: DataFrame) -> DataFrame:
+    """Carts with the version of their owner's profile that held when the cart was fetched.
+
+    Versions of a user follow one another without overlap, so a cart finds one
+    at most, and profiles that land later start later: they change no earlier
+    cart. Owners without a version at that time leave the profile columns NULL.
+    """
+    owner = history.select(F.col("id").alias("userId"), F.col("version").alias("owner_version"), "valid_from", "valid_to", "email", "city", "state")
+    carts_ = silver_carts.select("id", "userId", "requested_at", "total")
+    held = (owner["valid_from"] <= carts_["requested_at"]) & (owner["valid_to"].isNull() | (owner["valid_to"] > carts_["requested_at"]))
+    return carts_.join(owner, (carts_["userId"] == owner["userId"]) & held, "left").select(
+        carts_["id"], carts_["userId"], "requested_at", "total", "owner_version", "email", "city", "state"
     )
+
+
+def carts_with_owner_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each silver cart with its owner's email, city and state at the time of the cart."""
+    return with_owner_as_of(merged_carts(spark, folder), users.user_profile_history(spark, folder))

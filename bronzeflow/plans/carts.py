@@ -47,15 +47,19 @@ CART_HEADER = ["id", "userId", "total", "discountedTotal", "totalProducts", "tot
 LINE_FIELDS = ["title", "price", "quantity", "total", "discountPercentage", "discountedTotal"]
 
 
-def check_responses(responses: DataFrame) -> DataFrame:
-    """Add ``doc`` (parsed body), ``problems`` and ``used`` to landed responses."""
+def judge_responses(responses: DataFrame) -> DataFrame:
+    """Add ``doc`` (parsed body) and ``problems`` to landed responses."""
     doc = J.parse_document(F.col("body"))
     problems = F.when(
         F.col("status_code") != 200,
         F.array(F.struct(F.lit("status").alias("problem"), F.lit(None).cast("string").alias("field"))),
     ).otherwise(J.document_problems(F.col("doc"), CART_PAGE_SPEC))
-    checked = responses.withColumn("doc", doc).withColumn("problems", problems.cast(schemas.PROBLEMS))
-    return mark_latest(checked, "url", ["requested_at", "response_id"], "response_id")
+    return responses.withColumn("doc", doc).withColumn("problems", problems.cast(schemas.PROBLEMS))
+
+
+def check_responses(responses: DataFrame, key: str = "url") -> DataFrame:
+    """Add ``doc``, ``problems`` and ``used``, which marks the latest response of each ``key``."""
+    return mark_latest(judge_responses(responses), key, ["requested_at", "response_id"], "response_id")
 
 
 def problem_report(checked: DataFrame) -> DataFrame:
@@ -82,30 +86,40 @@ def require_valid(checked: DataFrame) -> DataFrame:
     return checked.where("used").withColumn("doc", checked_doc)
 
 
-def cart_rows(valid: DataFrame) -> DataFrame:
+def cart_rows(valid: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per cart element of valid responses, typed, with its position.
 
-    Columns: ``response_id, requested_at, pos`` and the cart struct fields,
-    ``products`` kept as an array of typed structs.
+    Columns: ``response_id, requested_at, pos``, those to ``keep`` and the cart
+    struct fields, ``products`` kept as an array of typed structs.
     """
     carts = J.typed(F.col("doc"), J.Arr(CART_SPEC), "$.carts")
-    return explode_rows(valid.withColumn("_carts", carts), "_carts", ["response_id", "requested_at"], "cart", "pos").select(
-        "response_id", "requested_at", "pos", "cart.*"
-    )
+    own = ["response_id", "requested_at", *(keep or [])]
+    return explode_rows(valid.withColumn("_carts", carts), "_carts", own, "cart", "pos").select(*own, "pos", "cart.*")
 
 
-def carts_of(rows: DataFrame) -> DataFrame:
+def carts_of(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The bronze carts columns: header fields copied, never recomputed."""
-    return rows.select(*CART_HEADER)
+    return rows.select(*CART_HEADER, *(keep or []))
 
 
-def cart_products_of(rows: DataFrame) -> DataFrame:
+def cart_products_of(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The bronze cart_products columns: one row per product element."""
-    return explode_rows(rows.withColumnRenamed("id", "cart_id"), "products", ["cart_id"], "p").select(
-        "cart_id", F.col("p.id").alias("product_id"), *[F.col(f"p.{c}").alias(c) for c in LINE_FIELDS]
+    return explode_rows(rows.withColumnRenamed("id", "cart_id"), "products", ["cart_id", *(keep or [])], "p").select(
+        "cart_id", F.col("p.id").alias("product_id"), *[F.col(f"p.{c}").alias(c) for c in LINE_FIELDS], *(keep or [])
     )
 
 
+def sorted_pages(pages: DataFrame, keep: list[str] | None = None) -> dict:
+    """The bronze tables of checked pages: valid ones unnested, the others in ``cart_quarantine`` with their problems."""
+    rows = cart_rows(pages.where(F.size("problems") == 0), keep)
+    bad = pages.where(F.size("problems") > 0).select("response_id", "url", "body", "problems", *(keep or []))
+    return {
+        "carts": (carts_of(rows, keep), schemas.CARTS),
+        "cart_products": (cart_products_of(rows, keep), schemas.CART_PRODUCTS),
+        "cart_quarantine": (bad, schemas.CART_QUARANTINE),
+    }
+
+
 def load_carts(spark: SparkSession, responses: DataFrame, root: str, strict: bool = True, before_write=None) -> dict:
     """Load carts and cart_products from the used responses as one batch.
 
@@ -114,21 +128,11 @@ def load_carts(spark: SparkSession, responses: DataFrame, root: str, strict: boo
     published in the same batch.  Returns the batch id and row counts.
     """
     checked = check_responses(responses)
+    # One parse feeds all tables.
+    pages = (require_valid(checked) if strict else checked.where("used")).persist(StorageLevel.MEMORY_AND_DISK)
+    tables = sorted_pages(pages)
     if strict:
-        pages = require_valid(checked).persist(StorageLevel.MEMORY_AND_DISK)
-        valid, quarantine = pages, None
-    else:
-        # One parse feeds the loaded rows and the quarantine.
-        pages = checked.where("used").persist(StorageLevel.MEMORY_AND_DISK)
-        valid = pages.where(F.size("problems") == 0)
-        quarantine = pages.where(F.size("problems") > 0).select("response_id", "url", "body", "problems")
-    rows = cart_rows(valid)
-    tables = {
-        "carts": (carts_of(rows), schemas.CARTS),
-        "cart_products": (cart_products_of(rows), schemas.CART_PRODUCTS),
-    }
-    if quarantine is not None:
-        tables["cart_quarantine"] = (quarantine, schemas.CART_QUARANTINE)
+        del tables["cart_quarantine"]
     batch_id = store.new_batch_id("carts")
     try:
         counts = store.load_source(spark, root, "carts", tables, batch_id, before_write)

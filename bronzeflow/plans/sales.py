@@ -62,20 +62,22 @@ def good_sales(spark: SparkSession, folder: str) -> DataFrame:
     return good_records(landed.retail_records(spark, folder))
 
 
+def sorted_records(classified: DataFrame, keep: list[str] | None = None) -> dict:
+    """The bronze tables of classified records: good ones converted, the others in ``sales_quarantine`` as they came."""
+    bad = classified.where(F.size("problems") > 0).select(
+        "record_id", "file_name", "record_no", *FIELDS,
+        F.array_distinct(F.transform("problems", lambda p: p["field"])).alias("failing_fields"), *(keep or []),
+    )
+    return {
+        "online_retail": (converted(classified.where(F.size("problems") == 0), keep), schemas.ONLINE_RETAIL),
+        "sales_quarantine": (bad, schemas.SALES_QUARANTINE),
+    }
+
+
 def load_sales(spark: SparkSession, records: DataFrame, root: str, strict: bool = True, before_write=None) -> dict:
     """Load online_retail (and, unless strict, the quarantine) as one batch."""
     c = classify(records)
-    if strict:
-        tables = {"online_retail": (converted(require_good(c)), schemas.ONLINE_RETAIL)}
-    else:
-        bad = c.where(F.size("problems") > 0).select(
-            "record_id", "file_name", "record_no", *FIELDS,
-            F.array_distinct(F.transform("problems", lambda p: p["field"])).alias("failing_fields"),
-        )
-        tables = {
-            "online_retail": (converted(c.where(F.size("problems") == 0)), schemas.ONLINE_RETAIL),
-            "sales_quarantine": (bad, schemas.SALES_QUARANTINE),
-        }
+    tables = {"online_retail": (converted(require_good(c)), schemas.ONLINE_RETAIL)} if strict else sorted_records(c)
     batch_id = store.new_batch_id("sales")
     counts = store.load_source(spark, root, "sales", tables, batch_id, before_write)
     return {"batch_id": batch_id, "counts": counts}

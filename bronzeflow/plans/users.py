@@ -89,39 +89,39 @@ def require_valid(checked: DataFrame) -> DataFrame:
     return checked.withColumn("doc", checked_doc)
 
 
-def user_rows(valid: DataFrame) -> DataFrame:
+def user_rows(valid: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per user element of valid files, typed, with its position."""
     users = J.typed(F.col("doc"), J.Arr(USER_SPEC), "$.users")
-    return explode_rows(valid.withColumn("_users", users), "_users", ["doc_id", "path", "modified_at"], "user", "pos").select(
-        "doc_id", "path", "modified_at", "pos", "user.*"
-    )
+    own = ["doc_id", "path", "modified_at", *(keep or [])]
+    return explode_rows(valid.withColumn("_users", users), "_users", own, "user", "pos").select(*own, "pos", "user.*")
+
 
+def users_of(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    return rows.select(*PROFILE_FIELDS, *(keep or []))
 
-def users_of(rows: DataFrame) -> DataFrame:
-    return rows.select(*PROFILE_FIELDS)
 
+def user_address_of(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    return rows.select(F.col("id").alias("user_id"), *address_columns(), *(keep or []))
 
-def user_address_of(rows: DataFrame) -> DataFrame:
-    return rows.select(F.col("id").alias("user_id"), *address_columns())
+
+def sorted_files(files: DataFrame, keep: list[str] | None = None) -> dict:
+    """The bronze tables of checked files: valid ones unnested, the others in ``user_quarantine`` with their problems."""
+    rows = user_rows(files.where(F.size("problems") == 0), keep)
+    bad = files.where(F.size("problems") > 0).select("doc_id", "path", "content", "problems", *(keep or []))
+    return {
+        "users": (users_of(rows, keep), schemas.USERS),
+        "user_address": (user_address_of(rows, keep), schemas.USER_ADDRESS),
+        "user_quarantine": (bad, schemas.USER_QUARANTINE),
+    }
 
 
 def load_users(spark: SparkSession, docs: DataFrame, root: str, strict: bool = True, before_write=None) -> dict:
     """Load users and user_address from every file as one batch."""
     checked = check_documents(docs)
+    files = (require_valid(checked) if strict else checked).persist(StorageLevel.MEMORY_AND_DISK)
+    tables = sorted_files(files)
     if strict:
-        files = require_valid(checked).persist(StorageLevel.MEMORY_AND_DISK)
-        valid, quarantine = files, None
-    else:
-        files = checked.persist(StorageLevel.MEMORY_AND_DISK)
-        valid = files.where(F.size("problems") == 0)
-        quarantine = files.where(F.size("problems") > 0).select("doc_id", "path", "content", "problems")
-    rows = user_rows(valid)
-    tables = {
-        "users": (users_of(rows), schemas.USERS),
-        "user_address": (user_address_of(rows), schemas.USER_ADDRESS),
-    }
-    if quarantine is not None:
-        tables["user_quarantine"] = (quarantine, schemas.USER_QUARANTINE)
+        del tables["user_quarantine"]
     batch_id = store.new_batch_id("users")
     try:
         counts = store.load_source(spark, root, "users", tables, batch_id, before_write)
@@ -183,11 +183,14 @@ def validate_user_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_users(spark: SparkSession, root: str, docs: DataFrame) -> None:
     """Upsert the users and addresses of valid files into the silver tables."""
-    rows = valid_rows(docs)
+    rows = valid_rows(docs).persist(StorageLevel.MEMORY_AND_DISK)
     order = ["modified_at", "doc_id", "pos"]
-    silver.merge(spark, root, "silver_users", SILVER_USERS, rows.select(*PROFILE_FIELDS, "doc_id", "modified_at", "pos"), ["id"], order)
     addresses = rows.select(F.col("id").alias("user_id"), *address_columns(), "doc_id", "modified_at", "pos")
-    silver.merge(spark, root, "silver_user_address", SILVER_ADDRESS, addresses, ["user_id"], order)
+    try:
+        silver.merge(spark, root, "silver_users", SILVER_USERS, rows.select(*PROFILE_FIELDS, "doc_id", "modified_at", "pos"), ["id"], order)
+        silver.merge(spark, root, "silver_user_address", SILVER_ADDRESS, addresses, ["user_id"], order)
+    finally:
+        rows.unpersist()
 
 
 def silver_users(spark: SparkSession, root: str) -> DataFrame:
@@ -289,7 +292,7 @@ def identity_links(rows: DataFrame) -> DataFrame:
     Emails are trimmed and lower-cased; phones keep only their digits.
     NULL, empty and digit-less values link nothing.
     """
-    email = F.lower(F.trim(F.col("email")))
+    email = F.lower(F.regexp_replace("email", r"(?U)^\s+|\s+$", ""))
     phone = F.regexp_replace(F.col("phone"), r"[^0-9]", "")
     values = F.array(
         F.when(email != "", F.concat(F.lit("e:"), email)),

@@ -11,6 +11,11 @@ appends the batch's rows to the load log.  Readers go through
 job failed or was killed before its log row was written is never visible.
 Retrying an unpublished id overwrites only its own folders; a new run gets a
 new id and appends, so loading the same input twice doubles the tables.
+
+A log row may also name batches that its own batch replaces. Readers pass over
+these from the moment the row appears, so rows can be moved from many batches
+to one, or from one table to another, in a single step. The replaced files stay
+for readers that began before; removing them is left to the owner of the store.
 """
 
 from __future__ import annotations
@@ -31,8 +36,13 @@ LOG_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("row_count", T.LongType()),
     T.StructField("published_at", T.TimestampNTZType()),
+    T.StructField("replaces", T.ArrayType(T.StringType())),
 ])
 
+#: In merged files, the batch that each row was loaded with.
+ORIGIN_COLUMN = "_loaded_with"
+MERGED_PREFIX = "merged-"
+
 
 class SourceFailed(RuntimeError):
     """A source could not be loaded; none of its tables was published."""
@@ -66,14 +76,24 @@ def write_batch(df: DataFrame, root: str, table: str, batch_id: str, schema: T.S
     return df.sparkSession.read.schema(schema).parquet(path).count()
 
 
-def publish_batch(spark: SparkSession, root: str, source: str, batch_id: str, counts: dict[str, int]) -> None:
+def publish_batch(
+    spark: SparkSession, root: str, source: str, batch_id: str, counts: dict[str, int], replaces: dict[str, list[str]] | None = None,
+) -> None:
     """Make every table of a batch visible at once by logging it.
 
-    The log rows of one batch land in a single file written by one task, so
-    they appear together at job commit.
+    ``replaces`` names, by table, batches that readers pass over from then on.
+    """
+    publish_batches(spark, root, source, [(batch_id, t, n, (replaces or {}).get(t)) for t, n in counts.items()])
+
+
+def publish_batches(spark: SparkSession, root: str, source: str, entries: list[tuple[str, str, int, list[str] | None]]) -> None:
+    """Log tables of one or more batches: (batch id, table, row count, replaced batches).
+
+    The rows land in a single file written by one task, so they appear
+    together at job commit.
     """
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    rows = [(batch_id, source, t, int(n), now) for t, n in counts.items()]
+    rows = [(batch_id, source, t, int(n), now, replaced or None) for batch_id, t, n, replaced in entries]
     (
         spark.createDataFrame(rows, LOG_SCHEMA)
         .coalesce(1)
@@ -98,8 +118,20 @@ def load_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def published_batches(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Ids of the published batches of one table, as one column ``batch_id``."""
-    return load_log(spark, root).where(F.col("table_name") == table).select("batch_id").distinct()
+    """Ids of the published batches of one table that none has replaced, as one column ``batch_id``."""
+    own = F.array(F.struct(F.col("batch_id").alias("id"), F.lit(False).alias("gone")))
+    replaced = F.transform(F.coalesce("replaces", F.array().cast("array<string>")), lambda b: F.struct(b.alias("id"), F.lit(True).alias("gone")))
+    named = load_log(spark, root).where(F.col("table_name") == table).select(F.explode(F.concat(own, replaced)).alias("b"))
+    return named.groupBy(F.col("b.id").alias("batch_id")).agg(F.bool_or("b.gone").alias("gone")).where("NOT gone").select("batch_id")
+
+
+def scan_batches(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
+    """All rows on disk with the folder they lie in as ``batch_id``, published or not."""
+    full = T.StructType([*schema.fields, T.StructField(ORIGIN_COLUMN, T.StringType()), T.StructField(BATCH_COLUMN, T.StringType())])
+    path = _table_path(root, table)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", path).parquet(path)
 
 
 def read_table(
@@ -118,18 +150,11 @@ def read_table(
     """
     published = published_batches(spark, root, table)
     if batch_ids is not None:
-        published = published.where(F.col("batch_id").isin(list(batch_ids)))
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.StringType())])
-    if not path_exists(spark, _table_path(root, table)):
-        df = spark.createDataFrame([], full)
-    else:
-        df = (
-            spark.read.schema(full)
-            .option("basePath", _table_path(root, table))
-            .parquet(_table_path(root, table))
-            .join(published, BATCH_COLUMN, "left_semi")
-            .select(*full.names)
-        )
+        published = published.where(F.col("batch_id").isin(list(batch_ids)) | F.col("batch_id").startswith(MERGED_PREFIX))
+    rows = scan_batches(spark, root, table, schema).join(published, BATCH_COLUMN, "left_semi")
+    df = rows.select(*schema.names, F.coalesce(ORIGIN_COLUMN, BATCH_COLUMN).alias(BATCH_COLUMN))
+    if batch_ids is not None:
+        df = df.where(F.col(BATCH_COLUMN).isin(list(batch_ids)))
     return df if with_batch else df.drop(BATCH_COLUMN)
 
 
@@ -151,6 +176,7 @@ def load_source(
     tables: dict[str, tuple[DataFrame, T.StructType]],
     batch_id: str | None = None,
     before_write=None,
+    replaces: dict[str, list[str]] | None = None,
 ) -> dict[str, int]:
     """Write all tables of one source under one batch id, then publish them.
 
@@ -177,10 +203,26 @@ def load_source(
         raise
     except Exception as exc:
         raise SourceFailed(source, _reason(exc)) from exc
-    publish_batch(spark, root, source, batch_id, counts)
+    publish_batch(spark, root, source, batch_id, counts, replaces)
     return counts
 
 
+def load_batches(spark: SparkSession, root: str, source: str, tables: dict[str, tuple[DataFrame, T.StructType]], batch_ids: list[str]) -> None:
+    """Write several new batches of one source in one pass, then publish all of them at once.
+
+    Every table has a further column ``batch_id`` with one of ``batch_ids``. A
+    batch without rows in a table is logged with a count of 0.
+    """
+    counts: dict[tuple[str, str], int] = {}
+    for table, (df, schema) in tables.items():
+        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+        # A large batch goes to several tasks, many small ones to one.
+        df.select(*cols, BATCH_COLUMN).hint("rebalance", BATCH_COLUMN).write.mode("append").partitionBy(BATCH_COLUMN).parquet(_table_path(root, table))
+        written = scan_batches(spark, root, table, schema).where(F.col(BATCH_COLUMN).isin(batch_ids)).groupBy(BATCH_COLUMN).count()
+        counts.update({(r[0], table): r[1] for r in written.collect()})
+    publish_batches(spark, root, source, [(b, t, counts.get((b, t), 0), None) for b in batch_ids for t in tables])
+
+
 def _reason(exc: Exception) -> str:
     text = str(exc)
     marker = "[USER_RAISED_EXCEPTION]"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +15,15 @@ from .common import INGEST_FILES_PER_BATCH, epoch_batch_id, file_stream, run, wr
 
 STREAM_CARTS = T.StructType(list(schemas.CARTS.fields) + [T.StructField("response_id", T.LongType())])
 
+#: What each micro-batch held: when its responses were requested, and how many were loaded and set aside.
+EPOCH_REPORT = T.StructType([
+    T.StructField("epoch", T.LongType()),
+    T.StructField("first_requested_at", T.TimestampNTZType()),
+    T.StructField("last_requested_at", T.TimestampNTZType()),
+    T.StructField("loaded", T.LongType()),
+    T.StructField("quarantined", T.LongType()),
+])
+
 FETCH_STATUS = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()),
     T.StructField("status_code", T.IntegerType()),
@@ -22,38 +32,40 @@ FETCH_STATUS = T.StructType([
 ])
 
 
-def _checked(batch: DataFrame) -> DataFrame:
-    """Responses with their problems; validity does not depend on use."""
-    doc = carts.J.parse_document(F.col("body"))
-    problems = F.when(
-        F.col("status_code") != 200,
-        F.array(F.struct(F.lit("status").alias("problem"), F.lit(None).cast("string").alias("field"))),
-    ).otherwise(carts.J.document_problems(F.col("doc"), carts.CART_PAGE_SPEC))
-    return batch.withColumn("doc", doc).withColumn("problems", problems.cast(schemas.PROBLEMS))
-
-
 def ingest_cart_stream(
     spark: SparkSession, landing: str, root: str, checkpoint: str, available_now: bool = True,
     files_per_batch: int = INGEST_FILES_PER_BATCH,
 ):
-    """Append each valid response's carts and lines; quarantine the others."""
+    """Append each valid response's carts and lines; quarantine the others.
+
+    A report of the batch is published together with its rows, so after a
+    restart each response is still counted once.
+    """
     def write(batch: DataFrame, epoch: int) -> None:
-        c = _checked(batch)
-        rows = carts.cart_rows(c.where(F.size("problems") == 0))
-        tables = {
+        pages = carts.judge_responses(batch).persist(StorageLevel.MEMORY_AND_DISK)  # one parse feeds all tables
+        rows = carts.cart_rows(pages.where(F.size("problems") == 0))
+        report = pages.agg(
+            F.min("requested_at").alias("first_requested_at"), F.max("requested_at").alias("last_requested_at"),
+            F.count_if(F.size("problems") == 0).alias("loaded"), F.count_if(F.size("problems") > 0).alias("quarantined"),
+        ).where("first_requested_at IS NOT NULL")
+        tables = carts.sorted_pages(pages) | {
             "carts": (rows.select(*carts.CART_HEADER, "response_id"), STREAM_CARTS),
-            "cart_products": (carts.cart_products_of(rows), schemas.CART_PRODUCTS),
-            "cart_quarantine": (
-                c.where(F.size("problems") > 0).select("response_id", "url", "body", "problems"),
-                schemas.CART_QUARANTINE,
-            ),
+            "cart_batches": (report.select(F.lit(epoch).alias("epoch"), "*"), EPOCH_REPORT),
         }
-        store.load_source(spark, root, "carts", tables, epoch_batch_id("carts", epoch))
+        try:
+            store.load_source(spark, root, "carts", tables, epoch_batch_id("carts", epoch))
+        finally:
+            pages.unpersist()
 
     stream = file_stream(spark, landing, schemas.CART_RESPONSES, files_per_batch)
     return run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
+def cart_batch_report(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded and quarantined responses of each micro-batch of the cart stream."""
+    return store.read_table(spark, root, "cart_batches", EPOCH_REPORT).withColumnRenamed("epoch", "batch_id")
+
+
 def fetch_status_stream(
     spark: SparkSession, landing: str, root: str, checkpoint: str, available_now: bool = True,
     files_per_batch: int = INGEST_FILES_PER_BATCH,
@@ -88,8 +100,7 @@ def user_upsert_stream(
     position), so replaying a batch or re-delivering a file changes nothing.
     """
     def write(batch: DataFrame, epoch: int) -> None:
-        checked = users.check_documents(batch)
-        bad = checked.where(F.size("problems") > 0).select("doc_id", "path", "content", "problems")
+        bad = users.check_documents(batch).where(F.size("problems") > 0).select("doc_id", "path", "content", "problems")
         store.load_source(spark, root, "user_quarantine", {"user_quarantine": (bad, schemas.USER_QUARANTINE)},
                           epoch_batch_id("user_quarantine", epoch))
         users.merge_users(spark, root, batch)
