@@ -8,10 +8,11 @@ long catch-up as fast as one load over all of its days.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_dir
@@ -29,20 +30,25 @@ TABLES = {
 }
 
 
-def _batch_id(source: str, day: Column) -> Column:
-    return F.concat(F.lit(f"daily-{source}-"), F.date_format(day, "yyyy-MM-dd"))
+def _loaded_days(spark: SparkSession, root: str) -> DataFrame:
+    """The load log's rows of daily batches, with their ``day``."""
+    day = F.regexp_extract("batch_id", r"^daily-[a-z]+-([0-9]{4}-[0-9]{2}-[0-9]{2})-", 1)
+    return store.load_log(spark, root).withColumn("day", F.when(day != "", day).cast("date")).where("day IS NOT NULL")
 
 
 def _missing_days(spark: SparkSession, root: str, source: str, landings: DataFrame, at: str) -> Iterator[tuple[list[str], DataFrame]]:
     """The days of ``landings`` that are not in the load log, oldest first: their batch ids and their rows."""
-    rows = landings.withColumn(store.BATCH_COLUMN, _batch_id(source, F.col(at)))
-    done = store.load_log(spark, root).where(F.col("source") == source).select(store.BATCH_COLUMN)
-    days = [r[0] for r in rows.select(store.BATCH_COLUMN).distinct().join(done, store.BATCH_COLUMN, "left_anti").sort(store.BATCH_COLUMN).collect()]
+    rows = landings.withColumn("day", F.col(at).cast("date"))
+    done = _loaded_days(spark, root).where(F.col("source") == source).select("day")
+    days = [r[0] for r in rows.select("day").distinct().join(done, "day", "left_anti").where("day IS NOT NULL").sort("day").collect()]
     for first in range(0, len(days), DAYS_AT_ONCE):
         some = days[first : first + DAYS_AT_ONCE]
-        low, high = (F.lit(d[-10:]).cast("timestamp_ntz") for d in (some[0], some[-1]))
-        # The range reaches the scan; the ids then leave out days in between that are done.
-        yield some, rows.where((F.col(at) >= low) & (F.col(at) < high + F.expr("INTERVAL 1 DAY")) & F.col(store.BATCH_COLUMN).isin(some))
+        # A new id for each try: what a stopped run left behind is never read.
+        start, end = f"daily-{source}-", f"-{uuid.uuid4().hex[:8]}"
+        low, high = F.lit(some[0]).cast("timestamp_ntz"), F.date_add(F.lit(some[-1]), 1).cast("timestamp_ntz")
+        # The range reaches the scan; the list then leaves out days in between that are done.
+        waiting = rows.where((F.col(at) >= low) & (F.col(at) < high) & F.col("day").isin(some))
+        yield [f"{start}{day}{end}" for day in some], waiting.withColumn(store.BATCH_COLUMN, F.concat(F.lit(start), F.col("day").cast("string"), F.lit(end))).drop("day")
 
 
 def load_days(spark: SparkSession, root: str, cart_responses: DataFrame, user_documents: DataFrame, retail_records: DataFrame) -> None:
@@ -72,14 +78,14 @@ def load_days(spark: SparkSession, root: str, cart_responses: DataFrame, user_do
 
 def daily_log(spark: SparkSession, root: str) -> DataFrame:
     """``run_date, table_name, loaded, quarantined``: what each day brought to each bronze table."""
-    log = store.load_log(spark, root).where(F.col("batch_id").startswith("daily-"))
+    log = _loaded_days(spark, root)
     rows = F.create_map(*[x for tables, aside in TABLES.values() for t in tables for x in (F.lit(t), F.lit(aside))])
     aside = log.select("batch_id", F.col("table_name").alias("aside"), F.col("row_count").alias("quarantined"))
     return (
         log.where(F.col("table_name").isin([t for tables, _ in TABLES.values() for t in tables]))
         .withColumn("aside", rows[F.col("table_name")])
         .join(aside, ["batch_id", "aside"])
-        .select(F.right("batch_id", F.lit(10)).cast("date").alias("run_date"), "table_name", F.col("row_count").alias("loaded"), "quarantined")
+        .select(F.col("day").alias("run_date"), "table_name", F.col("row_count").alias("loaded"), "quarantined")
     )
 
 

@@ -8,6 +8,7 @@ record, so these jobs run without a shuffle until they aggregate.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -126,29 +127,38 @@ def require_well_formed(recs: DataFrame) -> DataFrame:
 def load_sales_files(spark: SparkSession, paths: list[str] | str, root: str) -> dict:
     """Load Latin-1 CSV files by path, setting bad files and records aside.
 
-    A file is bad as a whole if its header lacks a column; Spark's reader passes
-    over files of no bytes, so those leave no trace. A
+    A file is bad as a whole if its header lacks a column or if it is empty. A
     record is bad if it is ragged, has an unclosed quote or a value that cannot
     be converted. Both go to ``sales_file_quarantine`` with the reason, files
-    without a record number.
+    without a record number. ``sales_file_accounts`` has one row for each file.
     """
-    recs = classify(file_records(scan_csv_files(spark, paths)))
+    files = scan_csv_files(spark, paths)
+    recs = classify(file_records(files))
+    whole = F.size("missing") > 0
     reason = (
-        F.when(F.size("missing") > 0, F.concat(F.lit("missing columns: "), F.array_join("missing", ",")))
+        F.when(whole, F.concat(F.lit("missing columns: "), F.array_join("missing", ",")))
         .when(F.col("record_no").isNull(), F.lit(None))
         .when(F.col("unclosed"), F.lit("unclosed quote"))
         .when(F.col("n_fields") != F.col("n_header"), F.lit("wrong number of fields"))
         .when(F.size("problems") > 0, F.to_json("problems"))
     )
-    judged = recs.withColumn("reason", reason)
-    whole = F.size("missing") > 0
+    judged = recs.withColumn("reason", reason).withColumnRenamed("file_name", "path").persist(StorageLevel.MEMORY_AND_DISK)
+    good = F.col("reason").isNull() & F.col("record_no").isNotNull()
     bad = judged.where(F.col("reason").isNotNull() & (~whole | (F.coalesce("record_no", F.lit(1)) == 1)))
+    told = judged.groupBy("path").agg(
+        F.count_if(good).alias("loaded"), F.count_if(F.col("reason").isNotNull() & ~whole).alias("bad_records"), F.bool_or(whole).alias("whole"),
+    ).join(files.select("path", "bytes"), "path")
+    status = F.when(F.col("bytes") == 0, "empty").when(F.col("whole"), "quarantined").when(F.col("bad_records") > 0, "partial").otherwise("loaded")
     tables = {
-        "online_retail": (converted(judged.where(F.col("reason").isNull() & F.col("record_no").isNotNull())), schemas.ONLINE_RETAIL),
-        "sales_file_quarantine": (bad.select(F.col("file_name").alias("path"), F.when(~whole, F.col("record_no")).alias("record_no"), "reason"), schemas.SALES_FILE_QUARANTINE),
+        "online_retail": (converted(judged.where(good)), schemas.ONLINE_RETAIL),
+        "sales_file_quarantine": (bad.select("path", F.when(~whole, F.col("record_no")).alias("record_no"), "reason"), schemas.SALES_FILE_QUARANTINE),
+        "sales_file_accounts": (told.withColumn("status", status), schemas.FILE_ACCOUNTS),
     }
     batch_id = store.new_batch_id("sales")
-    return {"batch_id": batch_id, "counts": store.load_source(spark, root, "sales", tables, batch_id)}
+    try:
+        return {"batch_id": batch_id, "counts": store.load_source(spark, root, "sales", tables, batch_id)}
+    finally:
+        judged.unpersist()
 
 
 # Jobs over the landing folder -------------------------------------------------

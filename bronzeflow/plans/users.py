@@ -115,13 +115,23 @@ def sorted_files(files: DataFrame, keep: list[str] | None = None) -> dict:
     }
 
 
-def load_users(spark: SparkSession, docs: DataFrame, root: str, strict: bool = True, before_write=None) -> dict:
-    """Load users and user_address from every file as one batch."""
+def load_users(spark: SparkSession, docs: DataFrame, root: str, strict: bool = True, before_write=None, accounts: bool = False) -> dict:
+    """Load users and user_address from every file as one batch.
+
+    With ``accounts``, ``user_file_accounts`` tells what became of each file;
+    ``docs`` then has its size in ``bytes``.
+    """
     checked = check_documents(docs)
     files = (require_valid(checked) if strict else checked).persist(StorageLevel.MEMORY_AND_DISK)
     tables = sorted_files(files)
     if strict:
         del tables["user_quarantine"]
+    if accounts:
+        good = F.size("problems") == 0
+        users = F.when(good, F.size(J.elements(J.member(F.col("doc"), "users")))).otherwise(0)
+        status = F.when(F.col("bytes") == 0, "empty").when(good, "loaded").otherwise("quarantined")
+        told = files.select("path", "bytes", users.alias("loaded"), F.lit(0).alias("bad_records"), status.alias("status"))
+        tables["user_file_accounts"] = (told, schemas.FILE_ACCOUNTS)
     batch_id = store.new_batch_id("users")
     try:
         counts = store.load_source(spark, root, "users", tables, batch_id, before_write)
@@ -131,8 +141,11 @@ def load_users(spark: SparkSession, docs: DataFrame, root: str, strict: bool = T
 
 
 def load_user_files(spark: SparkSession, paths: list[str] | str, root: str) -> dict:
-    """Load JSON files by path; invalid ones go whole to ``user_quarantine`` with their problems."""
-    return load_users(spark, scan_json_document(spark, paths), root, strict=False)
+    """Load JSON files by path; invalid and empty ones go whole to ``user_quarantine`` with their problems.
+
+    ``user_file_accounts`` has one row for each file.
+    """
+    return load_users(spark, scan_json_document(spark, paths), root, strict=False, accounts=True)
 
 
 def valid_rows(docs: DataFrame) -> DataFrame:

@@ -159,3 +159,12 @@ SALES_FILE_QUARANTINE = T.StructType([
     T.StructField("record_no", T.LongType()),
     T.StructField("reason", T.StringType()),
 ])
+
+#: What became of each file of a load by path.
+FILE_ACCOUNTS = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("bytes", T.LongType()),
+    T.StructField("loaded", T.LongType()),
+    T.StructField("bad_records", T.LongType()),
+    T.StructField("status", T.StringType()),
+])

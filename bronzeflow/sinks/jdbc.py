@@ -71,11 +71,12 @@ def publish_source(
         jvm.java.lang.Class.forName(properties["driver"])
     conn = jvm.java.sql.DriverManager.getConnection(url, props)
     moved: dict[str, int] = {}
+    text = text_type(spark, url)
     try:
         conn.setAutoCommit(False)
         st = conn.createStatement()
         for table, (stage, schema) in staged.items():
-            _ensure_table(conn, table, schema)
+            _ensure_table(conn, table, schema, text)
             cols = ", ".join(f.name for f in schema.fields)
             moved[table] = int(st.executeUpdate(f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {stage}"))
         conn.commit()
@@ -93,11 +94,18 @@ def publish_source(
     return moved
 
 
-def _ensure_table(conn, table: str, schema: T.StructType) -> None:
+def text_type(spark: SparkSession, url: str) -> str:
+    """The unbounded text type of the database that ``url`` names, as Spark's writer uses it."""
+    jvm = spark.sparkContext._jvm
+    own = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).getJDBCType(jvm.org.apache.spark.sql.types.DataTypes.StringType)
+    return own.get().databaseTypeDefinition() if own.isDefined() else "TEXT"
+
+
+def _ensure_table(conn, table: str, schema: T.StructType, text: str) -> None:
     meta = conn.getMetaData()
     for name in (table, table.upper(), table.lower()):
         rs = meta.getTables(None, None, name, None)
         if rs.next():
             return
-    cols = ", ".join(f"{f.name} {_SQL_TYPES[type(f.dataType)]}" for f in schema.fields)
+    cols = ", ".join(f"{f.name} {_SQL_TYPES.get(type(f.dataType), text)}" for f in schema.fields)
     conn.createStatement().executeUpdate(f"CREATE TABLE {table} ({cols})")

@@ -27,6 +27,7 @@ def _text(body: bytes) -> str | None:
 
 
 def _fetch(url: str, timeout: float) -> tuple[int | None, str | None, str | None]:
+    import http.client
     import urllib.error
     import urllib.request
 
@@ -36,7 +37,7 @@ def _fetch(url: str, timeout: float) -> tuple[int | None, str | None, str | None
             return status, r.headers.get("Content-Type"), _text(r.read())
     except urllib.error.HTTPError as e:
         return e.code, e.headers.get("Content-Type") if e.headers else None, _text(e.read())
-    except (OSError, ValueError):
+    except (OSError, ValueError, http.client.HTTPException):
         return None, None, None
 
 

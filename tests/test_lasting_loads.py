@@ -99,7 +99,7 @@ def test_daily_loads_after_any_stop(spark, tmp_path, monkeypatch):
         (day, "online_retail", 1, 1), (day + 2 * DAY, "online_retail", 1, 0), (day + 5 * DAY, "online_retail", 2, 0),
     }
     publish = store.publish_batches
-    for stop_at in (0, 1, 3, 6):
+    for stop_at in (0, 1, 3, 5):
         root, calls = str(tmp_path / str(stop_at)), []
 
         def stop(*args):
