@@ -9,8 +9,9 @@ record, so these jobs run without a shuffle until they aggregate.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions import convert as C
@@ -19,6 +20,7 @@ from ..operators.nested import explode_rows
 from ..session import scratch_dir
 from ..sinks import store
 from ..sources import landed
+from ..sources.csv_archive import scan_archive
 from ..sources.files import scan_csv_files
 
 FIELDS = schemas.SALES_FIELDS
@@ -103,6 +105,11 @@ def file_records(files: DataFrame) -> DataFrame:
         F.posexplode_outer(F.slice("recs", 2, 2147483647)).alias("pos", "rec"),
     ).select("path", "landed_at", "header", (F.col("pos") + 1).cast("bigint").alias("record_no"),
              csvtext.fields(F.col("rec")).alias("f"), F.coalesce(csvtext.is_unclosed(F.col("rec")), F.lit(False)).alias("unclosed"))
+    return _bind(split)
+
+
+def _bind(split: DataFrame) -> DataFrame:
+    """The fields ``f`` of split records under the names that ``header`` gives them."""
     bound = [
         F.when(F.array_position("header", n) > 0, F.try_element_at("f", F.array_position("header", n).cast("int"))).alias(n)
         for n in FIELDS
@@ -124,6 +131,17 @@ def require_well_formed(recs: DataFrame) -> DataFrame:
     return recs.where(F.assert_true(ok, message).isNull() & F.col("record_no").isNotNull())
 
 
+def _reason() -> Column:
+    """Why a record of a file is set aside; NULL if it is good."""
+    return (
+        F.when(F.size("missing") > 0, F.concat(F.lit("missing columns: "), F.array_join("missing", ",")))
+        .when(F.col("record_no").isNull(), F.lit(None))
+        .when(F.col("unclosed"), F.lit("unclosed quote"))
+        .when(F.col("n_fields") != F.col("n_header"), F.lit("wrong number of fields"))
+        .when(F.size("problems") > 0, F.to_json("problems"))
+    )
+
+
 def load_sales_files(spark: SparkSession, paths: list[str] | str, root: str) -> dict:
     """Load Latin-1 CSV files by path, setting bad files and records aside.
 
@@ -135,14 +153,7 @@ def load_sales_files(spark: SparkSession, paths: list[str] | str, root: str) ->
     files = scan_csv_files(spark, paths)
     recs = classify(file_records(files))
     whole = F.size("missing") > 0
-    reason = (
-        F.when(whole, F.concat(F.lit("missing columns: "), F.array_join("missing", ",")))
-        .when(F.col("record_no").isNull(), F.lit(None))
-        .when(F.col("unclosed"), F.lit("unclosed quote"))
-        .when(F.col("n_fields") != F.col("n_header"), F.lit("wrong number of fields"))
-        .when(F.size("problems") > 0, F.to_json("problems"))
-    )
-    judged = recs.withColumn("reason", reason).withColumnRenamed("file_name", "path").persist(StorageLevel.MEMORY_AND_DISK)
+    judged = recs.withColumn("reason", _reason()).withColumnRenamed("file_name", "path").persist(StorageLevel.MEMORY_AND_DISK)
     good = F.col("reason").isNull() & F.col("record_no").isNotNull()
     bad = judged.where(F.col("reason").isNotNull() & (~whole | (F.coalesce("record_no", F.lit(1)) == 1)))
     told = judged.groupBy("path").agg(
@@ -161,6 +172,36 @@ def load_sales_files(spark: SparkSession, paths: list[str] | str, root: str) ->
         judged.unpersist()
 
 
+ARCHIVE_ROWS = T.StructType([T.StructField("record_no", T.LongType()), *schemas.ONLINE_RETAIL.fields])
+
+
+def load_sales_archive(spark: SparkSession, path: str, root: str) -> dict:
+    """Load one CSV file of any size, read by many tasks, under the rules of :func:`load_sales_files`.
+
+    ``online_retail`` gets ``record_no`` as a further column. A file whose
+    header lacks a column goes to the quarantine as a whole.
+    """
+    header, records = scan_archive(spark, path)
+    missing = [n for n in FIELDS if n not in header]
+    split = records.select(
+        F.lit(path).alias("path"), F.lit(None).cast("timestamp_ntz").alias("landed_at"), F.array(*map(F.lit, header)).cast("array<string>").alias("header"),
+        "record_no", csvtext.fields(F.col("record")).alias("f"), "unclosed",
+    )
+    judged = classify(_bind(split)).withColumn("reason", _reason()).persist(StorageLevel.MEMORY_AND_DISK)
+    bad = judged.where("reason IS NOT NULL").select(F.col("file_name").alias("path"), "record_no", "reason")
+    if missing:
+        bad = spark.createDataFrame([(path, None, f"missing columns: {','.join(missing)}")], schemas.SALES_FILE_QUARANTINE)
+    tables = {
+        "online_retail": (converted(judged.where("reason IS NULL"), ["record_no"]), ARCHIVE_ROWS),
+        "sales_file_quarantine": (bad, schemas.SALES_FILE_QUARANTINE),
+    }
+    batch_id = store.new_batch_id("sales")
+    try:
+        return {"batch_id": batch_id, "counts": store.load_source(spark, root, "sales", tables, batch_id)}
+    finally:
+        judged.unpersist()
+
+
 # Jobs over the landing folder -------------------------------------------------
 
 
