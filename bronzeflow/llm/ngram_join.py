@@ -36,8 +36,11 @@ NGRAM = 5
 COUNTERS = 1 << 20
 #: Text whose prefixes meet in one task.
 TASK_BYTES = 8 << 20
-#: Cells of a set's mark, which has one bit for each.
+#: Cells of a set's mark, which has one bit for each, or one byte if the set has ``WIDE`` n-grams or more.
 CELLS = 1 << 10
+WIDE = 1000
+#: Tasks that share the rows of one group of exact copies.
+SHARES = 16
 #: Bits that tell, in all tasks, which documents are to be verified.
 FLAGS = 1 << 23
 _BLOCK = 1 << 14
@@ -65,8 +68,13 @@ def ngram_sets(column: pa.Array, size: int = NGRAM) -> Iterator[np.ndarray]:
 
 
 def _mark(own: np.ndarray) -> bytes:
-    """Whether each cell holds an odd number of hashes. Two marks differ in no more bits than their sets in n-grams."""
-    return np.packbits(np.bincount((own >> np.uint64(54)).astype(np.int64), minlength=CELLS) & 1).tobytes()
+    """How many hashes each cell holds, modulo 256, or whether the number is odd. Two marks differ by no more than their sets."""
+    counts = np.bincount((own >> np.uint64(54)).astype(np.int64), minlength=CELLS)
+    return counts.astype(np.uint8).tobytes() if len(own) >= WIDE else np.packbits(counts & 1).tobytes()
+
+
+def _parity(mark: bytes) -> bytes:
+    return mark if len(mark) < CELLS else np.packbits(np.frombuffer(mark, np.uint8) & 1).tobytes()
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +129,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch], common: Broadcast, parts: int)
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Prefix n-grams that two documents or more share."""
+    """Documents that share a prefix n-gram, by ``crowd``: a hash of all that hold it. N-grams of the same documents have the same crowd."""
     packed = [unpack_columns(p) for batch in batches for p in batch.column(1).to_pylist()]
     if packed:
         grams, docs, totals, places = (np.concatenate(c) for c in zip(*packed))
@@ -129,10 +137,13 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.argsort(grams, kind="stable")
         same = grams[order][1:] == grams[order][:-1]
         order = order[np.append(same, False) | np.insert(same, 0, False)]
+        heads = np.flatnonzero(np.diff(grams[order], prepend=~grams[order[:1]]))
+        sizes = np.diff(np.append(heads, len(order)))
+        crowds = np.repeat(mix(np.add.reduceat(mix(docs[order].view(np.uint64)), heads) + sizes.astype(np.uint64)), sizes) if len(order) else grams[order]
         for at in range(0, len(order), 100_000):
             some = order[at : at + 100_000]
-            columns = [grams[some].view(np.int64), docs[some], totals[some].astype(np.int32), places[some].astype(np.int32)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "doc_id", "n", "place"])
+            columns = [crowds[at : at + 100_000].view(np.int64), docs[some], totals[some].astype(np.int32), places[some].astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["crowd", "doc_id", "n", "place"])
 
 
 def _needed(n: Column, m: Column) -> Column:
@@ -160,11 +171,23 @@ def _unpacked_set(packed: bytes) -> np.ndarray:
     return out.view(np.uint64)[:, 0]
 
 
+def mark_distance(ones: list[bytes], others: list[bytes]) -> np.ndarray:
+    """How far the marks of each pair of sets differ: never more than the sets do."""
+    out = np.empty(len(ones), np.int64)
+    wide = np.array([len(a) == len(b) == CELLS for a, b in zip(ones, others)], bool)
+    for some, kind, reduced in ((wide, np.uint8, bytes), (~wide, np.uint64, _parity)):
+        if some.any():
+            at = np.flatnonzero(some).tolist()
+            a, b = (np.frombuffer(b"".join(reduced(marks[i]) for i in at), kind).reshape(len(at), -1) for marks in (ones, others))
+            apart = np.minimum(a - b, b - a) if kind is np.uint8 else np.bitwise_count(a ^ b)
+            out[at] = apart.sum(axis=1, dtype=np.int64)
+    return out
+
+
 @F.pandas_udf(T.BooleanType())
 def _may_link(one: pd.Series, other: pd.Series, total: pd.Series) -> pd.Series:
     """Suffix filter: linked sets differ in a seventh of their n-grams at most, and so do their marks."""
-    bits = [np.frombuffer(b"".join(marks), np.uint64).reshape(len(marks), -1) for marks in (one, other)]
-    return pd.Series(7 * np.bitwise_count(bits[0] ^ bits[1]).sum(axis=1, dtype=np.int64) <= total.to_numpy())
+    return pd.Series(7 * mark_distance(one.tolist(), other.tolist()) <= total.to_numpy())
 
 
 def _beside(pairs: DataFrame, values: DataFrame) -> DataFrame:
@@ -188,12 +211,7 @@ def _sets_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
     known = docs.where("doc_id IS NOT NULL").select("doc_id", _place("doc_id"), "text")
     sets = known.mapInArrow(lambda batches: _packed_sets(batches, shared), "id long, grams binary")
-    return _dealt_by_id(sets)
-
-
-def _dealt_by_id(values: DataFrame) -> DataFrame:
-    """Written once in the order that joins by id need, so that these do not move it again."""
-    return values.repartition(int(values.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id").checkpoint()
+    return sets.checkpoint()
 
 
 def _verified(pairs: DataFrame, marks: DataFrame, docs: DataFrame) -> DataFrame:
@@ -210,17 +228,16 @@ def _verified(pairs: DataFrame, marks: DataFrame, docs: DataFrame) -> DataFrame:
 def _candidates(met: DataFrame, labels: DataFrame | None, pick: int | None) -> DataFrame:
     """Pairs of documents that share a prefix n-gram, are in different components and pass the filters.
 
-    With ``pick``, each document is paired only with one of those it meets at
-    an n-gram, and if it is 0, only with the smallest of these.
+    With ``pick``, each document is paired only with one of those in a crowd, and if it is 0, only with the smallest of these.
     """
     if labels is None:
         near = met.withColumn("label", F.col("id"))
     else:
         near = met.join(labels.withColumnRenamed("component", "label"), "id", "left").withColumn("label", F.coalesce("label", "id"))
-    near = near.select("gram", F.struct("id", "n", "place", "label").alias("x"))
-    spread = near.groupBy("gram").agg(F.min("x.label").alias("low"), F.max("x.label").alias("high"), F.min_by("x", F.xxhash64("x.id", F.lit(pick)) if pick else F.col("x.id")).alias("y"))
+    near = near.select("crowd", F.struct("id", "n", "place", "label").alias("x"))
+    spread = near.groupBy("crowd").agg(F.min("x.label").alias("low"), F.max("x.label").alias("high"), F.min_by("x", F.xxhash64("x.id", F.lit(pick)) if pick else F.col("x.id")).alias("y"))
     spread = spread.where("low < high")
-    pairs = near.join(spread.select("gram", "y"), "gram") if pick is not None else near.join(spread.select("gram"), "gram", "left_semi").join(near.withColumnRenamed("x", "y"), "gram").where("x.id < y.id")
+    pairs = near.join(spread.select("crowd", "y"), "crowd") if pick is not None else near.join(spread.select("crowd"), "crowd", "left_semi").join(near.withColumnRenamed("x", "y"), "crowd").where("x.id < y.id")
     need = _needed(F.col("x.n"), F.col("y.n"))
     passes = (F.col("x.label") != F.col("y.label")) & (F.least("x.n", "y.n") * 4 >= F.greatest("x.n", "y.n") * 3) & (F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")) >= need)
     pairs = pairs.where(passes).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
@@ -250,13 +267,18 @@ def similar_groups(docs: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
 
     parts = int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // task_bytes) + 1
     packed = docs.mapInArrow(lambda batches: _prefixes(batches, shared, parts), "part int, packed binary")
-    met = packed.repartition(parts, "part").mapInArrow(_meetings, "gram long, doc_id long, n int, place int")
+    met = packed.repartition(parts, "part").mapInArrow(_meetings, "crowd long, doc_id long, n int, place int")
+    # A pair's first common n-gram has the smallest place among those of its crowd, so that place is enough.
+    met = met.groupBy("crowd", "doc_id", "n").agg(F.min("place").alias("place"))
     known = rows.where("n > 0 AND doc_id IS NOT NULL")
-    equal = known.groupBy("key1", "key2", "n").agg(F.min("doc_id").alias("id"))
-    own = known.join(equal, ["key1", "key2", "n"]).select("doc_id", "n", "id").distinct()
-    met = met.join(own, ["doc_id", "n"]).select("gram", "id", "n", "place").distinct().checkpoint()
-
-    marks = _dealt_by_id(described.where("n > 0 AND doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), "n", "mark"))
+    keys = ["key1", "key2", "n"]
+    equal = known.groupBy(*keys).agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    equal = equal.select(*keys, "id", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))).alias("share"))
+    shared_out = known.withColumn("share", F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)))
+    own = shared_out.join(equal, [*keys, "share"], "left").select("doc_id", "n", F.coalesce("id", "doc_id").alias("id")).distinct()
+    met = met.join(own, ["doc_id", "n"]).groupBy("crowd", "id", "n").agg(F.min("place").alias("place")).checkpoint()
+
+    marks = described.where("n > 0 AND doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), "n", "mark")
     copies = own.select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     labels = tested = links = None
     for pick in (0, 1, None):

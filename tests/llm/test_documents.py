@@ -275,3 +275,13 @@ def test_repeated_passages(spark, texts):
     for size in (1 << 23, 20_000):
         got = suffix_dedup.remove_repeated_passages(documents(spark, texts), task_bytes=size)
         assert bag((*r[:4], bytes(r.kept)) for r in got.collect()) == bag(expected)
+
+
+def test_marks_differ_no_more_than_sets():
+    rng = np.random.default_rng(2)
+    hashes = rng.integers(0, 2**64, 9000, np.uint64)
+    sets = [np.unique(hashes[a : a + n]) for n in (0, 3, 500, 999, 1000, 1300, 5000) for a in (0, n // 10, 3000)]
+    pairs = [(a, b) for a in sets for b in sets]
+    apart = ngram_join.mark_distance([ngram_join._mark(a) for a, _ in pairs], [ngram_join._mark(b) for _, b in pairs])
+    truth = np.array([len(np.setxor1d(a, b)) for a, b in pairs])
+    assert (apart <= truth).all() and (apart[truth > 0] > 0).mean() > 0.9
