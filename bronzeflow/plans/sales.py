@@ -167,9 +167,11 @@ def load_sales_files(spark: SparkSession, paths: list[str] | str, root: str) ->
     }
     batch_id = store.new_batch_id("sales")
     try:
-        return {"batch_id": batch_id, "counts": store.load_source(spark, root, "sales", tables, batch_id)}
+        counts = store.load_source(spark, root, "sales", tables, batch_id)
     finally:
         judged.unpersist()
+    del counts["sales_file_accounts"]  # not input of the load
+    return {"batch_id": batch_id, "counts": counts}
 
 
 ARCHIVE_ROWS = T.StructType([T.StructField("record_no", T.LongType()), *schemas.ONLINE_RETAIL.fields])

@@ -145,7 +145,9 @@ def load_user_files(spark: SparkSession, paths: list[str] | str, root: str) -> d
 
     ``user_file_accounts`` has one row for each file.
     """
-    return load_users(spark, scan_json_document(spark, paths), root, strict=False, accounts=True)
+    result = load_users(spark, scan_json_document(spark, paths), root, strict=False, accounts=True)
+    del result["counts"]["user_file_accounts"]  # not input of the load
+    return result
 
 
 def valid_rows(docs: DataFrame) -> DataFrame:
