@@ -20,10 +20,13 @@ import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from bronzeflow.session import scratch_dir
 
 #: Consecutive words that make a passage of a benchmark item recognisable.
 WINDOW = 10
-#: Bytes of benchmark text in one automaton; a larger benchmark is searched in several passes.
+#: Bytes of benchmark text in one automaton; a larger benchmark is searched in several jobs.
 AUTOMATON_BYTES = 4 << 20
 
 # Words are runs of digits, ASCII letters and all characters beyond ASCII.
@@ -131,20 +134,36 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     positions in the text. A NULL text has no words. Items without text match
     nothing; hits of items without an id count, but are not listed. All rows
     and other columns stay; columns of these names are replaced.
+
+    A benchmark of more than ``automaton_bytes`` is searched in several jobs,
+    so that a worker holds one automaton at a time.
     """
-    total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    passes = int(total // automaton_bytes) + 1
-    known = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("string").alias("id"), "text", F.pmod(F.xxhash64("text"), F.lit(passes)).alias("pass"))
-    found, parts = docs, []
+    known = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("string").alias("id"), "text")
+    passes = int((known.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // automaton_bytes) + 1
+    if passes == 1:
+        return _with_spans(docs.select(F.struct("*").alias("row"), _search(_shared(known), window)("text").alias("found")))
+    path = scratch_dir(docs.sparkSession, "benchmark-hits")
+    texts = docs.select("text").where("text IS NOT NULL")
     for n in range(passes):
-        # One pass collects at most about automaton_bytes of benchmark text.
-        items = tuple(sorted(((r.id, r.text) for r in known.where(F.col("pass") == n).collect()), key=lambda x: (x[0] or "", x[1])))
-        new = _search(docs.sparkSession.sparkContext.broadcast(items), window)("text")
-        parts.append(f"_pass{n}")
-        found = found.withColumn(parts[-1], new)
-    all_of = lambda field: F.flatten(F.array(*[F.col(f"{p}.{field}") for p in parts]))
-    found = found.withColumn("_found", F.struct(F.col(f"{parts[0]}.n_words").alias("n_words"), all_of("runs").alias("runs"), F.array_distinct(all_of("items")).alias("items"))).drop(*parts)
-    return _with_spans(found)
+        items = _shared(known.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == n))
+        hits = texts.withColumn("found", _search(items, window)("text")).where(F.size("found.runs") > 0)
+        hits.select(F.sha2("text", 256).alias("key"), "found.runs", "found.items").dropDuplicates(["key"]).write.parquet(f"{path}/pass={n}")
+        items.unpersist()
+    hits = docs.sparkSession.read.parquet(path).groupBy("key").agg(F.flatten(F.collect_list("runs")).alias("runs"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+    keyed = docs.select(F.struct("*").alias("row"), _count_words("text").alias("n_words"), F.sha2("text", 256).alias("key"))
+    runs, items = F.coalesce("runs", F.array().cast("array<struct<a: int, b: int>>")), F.coalesce("items", F.array().cast("array<string>"))
+    return _with_spans(keyed.join(hits, "key", "left").select("row", F.struct("n_words", runs.alias("runs"), items.alias("items")).alias("found")))
+
+
+def _shared(items: DataFrame) -> Broadcast:
+    """Benchmark items, about as much text as one automaton takes, for all workers."""
+    rows = sorted(((r.id, r.text) for r in items.collect()), key=lambda x: (x[0] or "", x[1]))
+    return items.sparkSession.sparkContext.broadcast(tuple(rows))
+
+
+@F.pandas_udf(T.LongType())
+def _count_words(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda t: len(_words(t))).astype("int64")
 
 
 def _with_spans(found: DataFrame) -> DataFrame:
@@ -157,9 +176,7 @@ def _with_spans(found: DataFrame) -> DataFrame:
             places.append(_original_spans(text, merged) if merged else [])
         return pd.DataFrame({"n_hit": hits, "spans": places})
 
-    hit = F.when(F.size("_found.runs") > 0, F.col("text"))
-    return (
-        found.withColumn("_spans", spans(hit, F.col("_found.runs")))
-        .withColumns({"n_words": F.col("_found.n_words"), "n_hit": F.col("_spans.n_hit"), "items": F.array_sort("_found.items"), "spans": F.col("_spans.spans")})
-        .drop("_found", "_spans")
-    )
+    hit = F.when(F.size("found.runs") > 0, F.col("row.text"))
+    new = {"n_words": F.col("found.n_words"), "n_hit": F.col("new.n_hit"), "items": F.array_sort("found.items"), "spans": F.col("new.spans")}
+    old = [c for c in found.schema["row"].dataType.names if c.lower() not in new]
+    return found.select("row", "found", spans(hit, F.col("found.runs")).alias("new")).select(*[F.col("row")[c].alias(c) for c in old], *[c.alias(n) for n, c in new.items()])
