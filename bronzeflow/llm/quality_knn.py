@@ -1,10 +1,10 @@
 """Quality scores by a vote of the most similar labelled documents.
 
-A document is counted as terms that say how it is written, not what about:
-each three neighbouring kinds of characters are a term, and so is each word
-that repeats the word before it. Terms are weighted by rarity, and a singular
-value decomposition of labelled documents gives the latent space in which
-documents are compared. The labelled vectors are few by a documented bound, so
+A document is counted as terms: its lower-case words, hashed into a fixed number
+of terms, and how it is written, where each three neighbouring kinds of
+characters are a term, as is each word that repeats the word before it. Terms
+are weighted by rarity, and a singular value decomposition of labelled documents
+gives the latent space in which documents are compared. The labelled vectors are few by a documented bound, so
 they are broadcast; exact cosines are computed in blocks for every document.
 """
 
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bronzeflow.llm.textbytes import byte_table, release_memory, span_hashes, steps, text_bytes, words
+from bronzeflow.llm.textbytes import LOWER, byte_table, release_memory, span_hashes, steps, text_bytes, words
 
 #: Labelled documents that the model keeps: those with the smallest hashed ids.
 MAX_LABELLED = 4096
@@ -32,8 +32,13 @@ _KINDS = np.full(256, 6, np.int64)
 for _kind, _bytes in enumerate((bytes(range(97, 123)), bytes(range(65, 91)), b"0123456789", b" \t", b"\r\n", b".,;:'\"()?-")):
     _KINDS[byte_table(_bytes)] = _kind
 _KINDS[128:] = 7
+# Words are runs of ASCII letters and all characters beyond ASCII.
+_LETTERS = byte_table(bytes(range(65, 91)) + bytes(range(97, 123)) + bytes(range(128, 256)))
 _REPEAT = 8**3
-TERMS = _REPEAT + 1
+_FORMS = _REPEAT + 1
+#: Terms that words are hashed into.
+WORD_TERMS = 1024
+TERMS = _FORMS + WORD_TERMS
 _BLOCK = 1024
 
 
@@ -48,8 +53,11 @@ def term_counts(column: pa.Array) -> np.ndarray:
             kinds = _KINDS[part]
             owner = np.repeat(np.arange(rows), np.diff(edges))
             same = owner[2:] == owner[:-2]
-            codes = (owner[:-2] * TERMS + kinds[:-2] * 64 + kinds[1:-1] * 8 + kinds[2:])[same]
-            out[first:last] = np.bincount(codes, minlength=rows * TERMS).reshape(rows, TERMS)
+            codes = (owner[:-2] * _FORMS + kinds[:-2] * 64 + kinds[1:-1] * 8 + kinds[2:])[same]
+            out[first:last, :_FORMS] = np.bincount(codes, minlength=rows * _FORMS).reshape(rows, _FORMS)
+        starts, ends, cuts = words(part, edges, _LETTERS)
+        terms = np.repeat(np.arange(rows), np.diff(cuts)) * WORD_TERMS + (span_hashes(LOWER[part], starts, ends) % np.uint64(WORD_TERMS)).astype(np.int64)
+        out[first:last, _FORMS:] = np.bincount(terms, minlength=rows * WORD_TERMS).reshape(rows, WORD_TERMS)
         starts, ends, cuts = words(part, edges, ~byte_table(b" \t\r\n"))
         if len(starts) > 1:
             hashes = span_hashes(part, starts, ends)
