@@ -24,6 +24,9 @@ EPOCH_REPORT = T.StructType([
     T.StructField("quarantined", T.LongType()),
 ])
 
+#: State partitions of the fetch monitor; each batch writes them all.
+STATUS_PARTITIONS = 8
+
 FETCH_STATUS = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()),
     T.StructField("status_code", T.IntegerType()),
@@ -82,7 +85,8 @@ def fetch_status_stream(
         )
         write_epoch(rows, f"{root}/fetch_status", epoch)
 
-    return run(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+    # One small row of state for each hour and status code.
+    return run(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now, STATUS_PARTITIONS)
 
 
 def fetch_status_table(spark: SparkSession, root: str) -> DataFrame:
