@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bronzeflow.llm.textbytes import LOWER, byte_table, deal_out, mix, pack_columns, span_hashes, steps, text_bytes, unpack_columns, words
+from bronzeflow.llm.textbytes import LOWER, byte_table, deal_out, mix, pack_columns, release_memory, span_hashes, steps, text_bytes, unpack_columns, words
 from bronzeflow.operators.components import component_labels
 from bronzeflow.session import checkpoint_root
 
@@ -67,6 +67,12 @@ def ngram_sets(column: pa.Array, size: int = NGRAM) -> Iterator[np.ndarray]:
                 yield np.unique(mix(grams[a : max(a, b - size + 1)]))
 
 
+def _freed(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``rows`` of a task, which then returns its memory, as other workers of the machine need it."""
+    yield from rows
+    release_memory()
+
+
 def _mark(own: np.ndarray) -> bytes:
     """How many hashes each cell holds, modulo 256, or whether the number is odd. Two marks differ by no more than their sets."""
     counts = np.bincount((own >> np.uint64(54)).astype(np.int64), minlength=CELLS)
@@ -210,7 +216,7 @@ def _sets_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(flags.reshape(-1))
 
     known = docs.where("doc_id IS NOT NULL").select("doc_id", _place("doc_id"), "text")
-    sets = known.mapInArrow(lambda batches: _packed_sets(batches, shared), "id long, grams binary")
+    sets = known.mapInArrow(lambda batches: _freed(_packed_sets(batches, shared)), "id long, grams binary")
     return sets.checkpoint()
 
 
@@ -257,7 +263,7 @@ def similar_groups(docs: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
     spark = docs.sparkSession
     checkpoint_root(spark)
     docs = docs.select("doc_id", "text")
-    described = docs.mapInArrow(_describe, "doc_id long, n long, key1 long, key2 long, mark binary, block int, counts binary").checkpoint()
+    described = docs.mapInArrow(lambda batches: _freed(_describe(batches)), "doc_id long, n long, key1 long, key2 long, mark binary, block int, counts binary").checkpoint()
     rows = described.where("block IS NULL").select("doc_id", "n", "key1", "key2")
     sums = described.where("block IS NOT NULL").select("block", "counts").repartition("block").mapInArrow(_sum_blocks, "block int, counts binary")
     common = np.zeros(COUNTERS, np.uint8)
@@ -266,8 +272,8 @@ def similar_groups(docs: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
     shared = spark.sparkContext.broadcast(common)
 
     parts = int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // task_bytes) + 1
-    packed = docs.mapInArrow(lambda batches: _prefixes(batches, shared, parts), "part int, packed binary")
-    met = packed.repartition(parts, "part").mapInArrow(_meetings, "crowd long, doc_id long, n int, place int")
+    packed = docs.mapInArrow(lambda batches: _freed(_prefixes(batches, shared, parts)), "part int, packed binary")
+    met = packed.repartition(parts, "part").mapInArrow(lambda batches: _freed(_meetings(batches)), "crowd long, doc_id long, n int, place int")
     # A pair's first common n-gram has the smallest place among those of its crowd, so that place is enough.
     met = met.groupBy("crowd", "doc_id", "n").agg(F.min("place").alias("place"))
     known = rows.where("n > 0 AND doc_id IS NOT NULL")
