@@ -12,6 +12,7 @@ higher-order ``transform``), evaluated per document inside the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Union
 
@@ -41,7 +42,7 @@ Spec = Union[str, Obj, Arr]
 _INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _SCALAR_KINDS = {
     "bigint": _INTEGER_KINDS,
-    "double": _INTEGER_KINDS + ["FLOAT", "DOUBLE"],
+    "double": _INTEGER_KINDS + ["FLOAT", "DOUBLE", "DECIMAL"],
     "string": ["STRING"],
 }
 
@@ -60,6 +61,11 @@ def _one(problem: str, field: str | None) -> Column:
     return F.array(_problem(problem, field)).cast(PROBLEM_TYPE)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once for each row, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def is_object(v: Column) -> Column:
     """True when the VARIANT holds a JSON object (cast to a struct succeeds)."""
     return F.try_variant_get(v, "$", "struct<`\u0001`:string>").isNotNull() & ~F.is_variant_null(v)
@@ -76,9 +82,8 @@ def member(v: Column, key: str) -> Column:
 
 
 def _scalar_ok(v: Column, kind: str) -> Column:
-    return F.is_variant_null(v) | F.schema_of_variant(v).isin(_SCALAR_KINDS[kind]) | (
-        F.lit(kind == "double") & F.schema_of_variant(v).startswith("DECIMAL")
-    )
+    # DECIMAL(3,1) counts as DECIMAL.
+    return F.is_variant_null(v) | F.substring_index(F.schema_of_variant(v), "(", 1).isin(_SCALAR_KINDS[kind])
 
 
 def value_problems(v: Column, spec: Spec, path: str) -> Column:
@@ -86,12 +91,11 @@ def value_problems(v: Column, spec: Spec, path: str) -> Column:
     if isinstance(spec, str):
         return F.when(_scalar_ok(v, spec), _none()).otherwise(_one("type", path))
     if isinstance(spec, Arr):
-        items = elements(v)
-        return (
+        return _once(elements(v), lambda items: (
             F.when(F.is_variant_null(v), _one("null", path))
             .when(items.isNull(), _one("type", path))
             .otherwise(F.flatten(F.transform(items, lambda e: value_problems(e, spec.element, path))))
-        )
+        ))
     return (
         F.when(F.is_variant_null(v), _one("null", path))
         .when(~is_object(v), _one("type", path))
@@ -104,8 +108,7 @@ def object_problems(o: Column, spec: Obj, path: str = "") -> Column:
     parts = []
     for key, sub in spec.fields:
         field = f"{path}.{key}" if path else key
-        v = member(o, key)
-        parts.append(F.when(v.isNull(), _one("missing", field)).otherwise(value_problems(v, sub, field)))
+        parts.append(_once(member(o, key), lambda v: F.when(v.isNull(), _one("missing", field)).otherwise(value_problems(v, sub, field))))
     return F.concat(*parts) if parts else _none()
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bronzeflow import schemas
+from bronzeflow.functions import jsonspec as J
 from bronzeflow.plans import carts, users
 from bronzeflow.sinks import store
 
@@ -196,3 +197,11 @@ def test_variant_values_are_not_rounded(spark):
     r = carts.cart_rows(carts.check_responses(responses(spark, [body]))).select(
         "total", F.col("products")[0]["price"].alias("p"), F.col("products")[0]["total"].alias("t")).first()
     assert (r.total, r.p, r.t) == (0.1 + 0.2, 1e-7, 12345678.123456789)
+
+
+def test_each_value_is_looked_up_once():
+    # A field that is named again for each of its checks is also computed again.
+    lookups = str(J.document_problems(F.col("doc"), carts.CART_PAGE_SPEC)._jc).count("variant_get(")
+    keys = 1 + len(carts.CART_SPEC.fields) + len(carts.PRODUCT_SPEC.fields)
+    objects, arrays = 3, 2
+    assert lookups <= keys + objects + arrays
