@@ -198,7 +198,12 @@ def validate_user_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_users(spark: SparkSession, root: str, docs: DataFrame) -> None:
     """Upsert the users and addresses of valid files into the silver tables."""
-    rows = valid_rows(docs).persist(StorageLevel.MEMORY_AND_DISK)
+    merge_checked_users(spark, root, check_documents(docs))
+
+
+def merge_checked_users(spark: SparkSession, root: str, files: DataFrame) -> None:
+    """As :func:`merge_users`, from files that :func:`check_documents` has parsed."""
+    rows = user_rows(files.where(F.size("problems") == 0)).persist(StorageLevel.MEMORY_AND_DISK)
     order = ["modified_at", "doc_id", "pos"]
     addresses = rows.select(F.col("id").alias("user_id"), *address_columns(), "doc_id", "modified_at", "pos")
     try:

@@ -104,10 +104,14 @@ def user_upsert_stream(
     position), so replaying a batch or re-delivering a file changes nothing.
     """
     def write(batch: DataFrame, epoch: int) -> None:
-        bad = users.check_documents(batch).where(F.size("problems") > 0).select("doc_id", "path", "content", "problems")
-        store.load_source(spark, root, "user_quarantine", {"user_quarantine": (bad, schemas.USER_QUARANTINE)},
-                          epoch_batch_id("user_quarantine", epoch))
-        users.merge_users(spark, root, batch)
+        files = users.check_documents(batch).persist(StorageLevel.MEMORY_AND_DISK)  # one parse feeds both
+        bad = files.where(F.size("problems") > 0).select("doc_id", "path", "content", "problems")
+        try:
+            store.load_source(spark, root, "user_quarantine", {"user_quarantine": (bad, schemas.USER_QUARANTINE)},
+                              epoch_batch_id("user_quarantine", epoch))
+            users.merge_checked_users(spark, root, files)
+        finally:
+            files.unpersist()
 
     stream = file_stream(spark, landing, schemas.USER_DOCUMENTS, files_per_batch)
     return run(stream.writeStream.foreachBatch(write), checkpoint, available_now)

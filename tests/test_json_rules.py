@@ -10,6 +10,7 @@ from bronzeflow import schemas
 from bronzeflow.functions import jsonspec as J
 from bronzeflow.plans import carts, users
 from bronzeflow.sinks import store
+from bronzeflow.streaming.cart_stream import user_upsert_stream
 
 T0 = dt.datetime(2026, 1, 1, 8, 0)
 
@@ -205,3 +206,22 @@ def test_each_value_is_looked_up_once():
     keys = 1 + len(carts.CART_SPEC.fields) + len(carts.PRODUCT_SPEC.fields)
     objects, arrays = 3, 2
     assert lookups <= keys + objects + arrays
+
+
+def test_user_stream_parses_files_once(spark, tmp_path, monkeypatch):
+    # Made-up files: user 1 twice, the later file wins; one file is broken.
+    def content(name):
+        address = {k: "a" for k, _ in users.ADDRESS_SPEC.fields} | {"coordinates": {"lat": 1.5, "lng": 2}}
+        kinds = {"bigint": 1, "double": 1.5, "string": name}
+        return json.dumps({"users": [{k: address if k == "address" else kinds[v] for k, v in users.USER_SPEC.fields}]})
+
+    rows = [(i, f"f{i}", T0 + dt.timedelta(days=i), text) for i, text in enumerate([content("old"), content("new"), '{"users": [{}]}'])]
+    docs = spark.createDataFrame(rows, "doc_id long, path string, modified_at timestamp_ntz, content string")
+    docs.select(*[F.col(f.name).cast(f.dataType) for f in schemas.USER_DOCUMENTS.fields]).coalesce(1).write.parquet(str(tmp_path / "landing"))
+    parsed, check = [], users.check_documents
+    monkeypatch.setattr(users, "check_documents", lambda files: parsed.append(1) or check(files))
+    root = str(tmp_path / "out")
+    user_upsert_stream(spark, str(tmp_path / "landing"), root, f"{root}/_checkpoint")
+    assert len(parsed) == 1
+    assert [(r.id, r.firstName, r.doc_id) for r in users.silver_users(spark, root).collect()] == [(1, "new", 1)]
+    assert [r.doc_id for r in store.read_table(spark, root, "user_quarantine", schemas.USER_QUARANTINE).collect()] == [2]
