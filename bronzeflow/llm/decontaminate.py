@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bronzeflow.llm.textbytes import release_memory
 from bronzeflow.session import scratch_dir
 
 #: Consecutive words that make a passage of a benchmark item recognisable.
@@ -120,6 +121,7 @@ def _search(items: Broadcast, window: int) -> Callable[[str], Column]:
     def search(texts: pd.Series) -> pd.DataFrame:
         finder = _finder(items.value, window)
         rows = [finder.find(t) for t in texts]
+        release_memory()
         return pd.DataFrame({"n_words": [r[0] for r in rows], "runs": [[{"a": a, "b": b} for a, b in r[1]] for r in rows], "items": [sorted(r[2]) for r in rows]})
 
     return search
@@ -174,6 +176,7 @@ def _with_spans(found: DataFrame) -> DataFrame:
             merged = _merged([(r["a"], r["b"]) for r in some]) if len(some) else []
             hits.append(sum(b - a for a, b in merged))
             places.append(_original_spans(text, merged) if merged else [])
+        release_memory()
         return pd.DataFrame({"n_hit": hits, "spans": places})
 
     hit = F.when(F.size("found.runs") > 0, F.col("row.text"))

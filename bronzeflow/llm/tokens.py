@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 
 from bronzeflow.llm.textbytes import byte_table, release_memory, span_hashes, steps, text_bytes
 
-#: Bytes of text whose pieces are looked up together.
-BATCH_BYTES = 4 << 20
+#: Bytes of text whose pieces are looked up together. A task needs some thirty times as much memory for it.
+BATCH_BYTES = 1 << 20
 #: Bytes of distinct pieces that a task remembers; beyond them it starts anew.
 REMEMBERED_BYTES = 48 << 20
 _GROUP = 50

@@ -2,12 +2,14 @@
 
 import hashlib
 import re
+import tracemalloc
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from bronzeflow.llm import decontaminate, line_dedup, ngram_join, packing, queries, secret_scan, suffix_dedup, syncmers, token_shards, url_rules
+from bronzeflow.llm import decontaminate, line_dedup, ngram_join, packing, queries, secret_scan, suffix_dedup, syncmers, token_shards, tokens, url_rules
 from tests.llm.cases import PASSAGE, TEXTS, documents
 from tokenizers import Tokenizer
 
@@ -285,3 +287,15 @@ def test_marks_differ_no_more_than_sets():
     apart = ngram_join.mark_distance([ngram_join._mark(a) for a, _ in pairs], [ngram_join._mark(b) for _, b in pairs])
     truth = np.array([len(np.setxor1d(a, b)) for a, b in pairs])
     assert (apart <= truth).all() and (apart[truth > 0] > 0).mean() > 0.9
+
+
+def test_long_texts_are_encoded_in_small_steps():
+    text = pa.array([" ".join(str(n * 7919) for n in range(i, i + 20_000)) for i in range(0, 600_000, 20_000)])
+    encode = tokens.TextEncoder(queries.tokenizer_path())
+    tracemalloc.start()
+    try:
+        encode.encode(text)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 100 << 20
