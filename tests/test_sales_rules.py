@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bronzeflow import schemas
+from bronzeflow.functions import convert
 from bronzeflow.plans import sales
 from bronzeflow.sinks import store
 
@@ -149,3 +150,13 @@ def test_header_drift(spark):
     assert got[2][1:] == ([], ["Channel"], True)
     assert got[3][1:] == (["StockCode", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"],
                           ["Stockcode"], False)
+
+
+def test_good_records_are_those_without_problems(spark):
+    # Made-up records: each odd text in each field.
+    odd = [None, "", "NA", "x", "1.5", "-2.", "1e3", "31-02-2026 08:00", "1-2-2026 8:05", "1" * 40]
+    sound = ["I1", "A", "d", "2", "01-02-2026 10:00", "1.5", "7", "UK"]
+    rows = [tuple(v if i == k else s for k, s in enumerate(sound)) for i in range(8) for v in odd]
+    records = spark.createDataFrame(rows, ", ".join(f"{n} string" for n in schemas.SALES_FIELDS))
+    got = records.select(convert.is_good_sale().alias("good"), (F.size(convert.sales_problems()) == 0).alias("sound")).collect()
+    assert all(r.good == r.sound for r in got) and {r.good for r in got} == {True, False}
