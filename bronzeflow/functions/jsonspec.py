@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 from typing import Union
 
 from pyspark.sql import Column
@@ -119,17 +121,40 @@ def parse_document(text: Column) -> Column:
     after the first value, so the text is parsed inside a list and inside an
     object: text after the value breaks at least one of them.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     held = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}")))
-    single = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
-    return F.when(listed.isNotNull() & held.isNotNull() & single, F.try_variant_get(held, "$.d", "variant"))
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1  # only counts, and builds no values
+    return _once(held, lambda h: F.when(h.isNotNull() & single, F.try_variant_get(h, "$.d", "variant")))
+
+
+def _parts_type(spec: Spec) -> str:
+    """The declared shape as a Spark type whose scalars are still VARIANT values."""
+    if isinstance(spec, str):
+        return "variant"
+    if isinstance(spec, Arr):
+        return f"array<{_parts_type(spec.element)}>"
+    return "struct<" + ",".join(f"`{k}`:{_parts_type(s)}" for k, s in spec.fields) + ">"
+
+
+def _parts_ok(parts: Column, spec: Spec) -> Column:
+    # A missing key, and a null or a scalar in place of an array or object, are SQL NULL here.
+    if isinstance(spec, str):
+        return parts.isNotNull() & _scalar_ok(parts, spec)
+    if isinstance(spec, Arr):
+        return parts.isNotNull() & F.forall(parts, lambda e: _parts_ok(e, spec.element))
+    return reduce(and_, [_parts_ok(parts[k], s) for k, s in spec.fields], parts.isNotNull())
 
 
 def document_problems(doc: Column, spec: Obj) -> Column:
-    """All distinct problems of a parsed document; ``json`` alone if not an object."""
-    return F.when(doc.isNull() | ~is_object(doc), _one("json", None)).otherwise(
-        F.array_distinct(object_problems(doc, spec))
-    )
+    """All distinct problems of a parsed document; ``json`` alone if not an object.
+
+    A document is first taken apart as a whole, which is cheap and shows
+    whether it is valid. Only one that is not is looked at key by key.
+    """
+    return _once(F.try_variant_get(doc, "$", _parts_type(spec)), lambda parts: (
+        F.when(parts.isNull(), _one("json", None))
+        .when(_parts_ok(parts, spec), _none())
+        .otherwise(F.array_distinct(object_problems(doc, spec)))
+    ))
 
 
 def ddl_of(spec: Spec) -> str:

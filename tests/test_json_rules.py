@@ -208,6 +208,18 @@ def test_each_value_is_looked_up_once():
     assert lookups <= keys + objects + arrays
 
 
+def test_only_invalid_documents_are_looked_at_key_by_key(spark, monkeypatch):
+    monkeypatch.setattr(J, "object_problems", lambda *_: F.raise_error(F.lit("looked at")).cast(J.PROBLEM_TYPE))
+    assert problems(spark, page(cart(1, total=None), cart(2, products=[]), cart(3, price="extra key"))) == []
+    with pytest.raises(Exception, match="looked at"):
+        problems(spark, page(cart(1, total="85.08")))
+
+
+@pytest.mark.parametrize("rest", [" x", ", 1", "]", "}", ', "k": 1', "{}", "] ,[1"])
+def test_text_after_the_document_is_not_json(spark, rest):
+    assert problems(spark, page(cart()) + rest) == [("json", None)]
+
+
 def test_user_stream_parses_files_once(spark, tmp_path, monkeypatch):
     # Made-up files: user 1 twice, the later file wins; one file is broken.
     def content(name):
